@@ -1,0 +1,10 @@
+-- Monthly sales with running total and running mean of monthly mean prices.
+WITH m AS (
+    SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, CAST(sum(sales_amount) AS BIGINT) AS total_sales,
+           avg(CAST(price AS DOUBLE)) AS avg_price
+    FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1
+)
+SELECT order_month, total_sales,
+       CAST(sum(total_sales) OVER (ORDER BY order_month) AS BIGINT) AS running_total_sales,
+       avg(avg_price) OVER (ORDER BY order_month) AS moving_average_price
+FROM m ORDER BY order_month

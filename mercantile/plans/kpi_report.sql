@@ -1,0 +1,8 @@
+-- The seven headline measures.
+SELECT 'Total Sales' AS measure_name, CAST(sum(sales_amount) AS DOUBLE) AS measure_value FROM fact_sales
+UNION ALL SELECT 'Total Items Sold', CAST(sum(quantity) AS DOUBLE) FROM fact_sales
+UNION ALL SELECT 'Average Selling Price', avg(CAST(price AS DOUBLE)) FROM fact_sales
+UNION ALL SELECT 'Total No.of Orders', CAST(count(DISTINCT order_number) AS DOUBLE) FROM fact_sales
+UNION ALL SELECT 'Total No.of Products', CAST(count(product_name) AS DOUBLE) FROM dim_products
+UNION ALL SELECT 'Total No.of Customers', CAST(count(customer_key) AS DOUBLE) FROM dim_customers
+UNION ALL SELECT 'Total No.of Customers who placed an order', CAST(count(DISTINCT customer_key) AS DOUBLE) FROM fact_sales

@@ -1,0 +1,7 @@
+-- Product names whose revenue rank is five or better, ties kept.
+SELECT product_name, total_revenue, rank_products FROM (
+    SELECT product_name, total_revenue, rank() OVER (ORDER BY total_revenue DESC NULLS LAST) AS rank_products
+    FROM (SELECT p.product_name, CAST(sum(f.sales_amount) AS BIGINT) AS total_revenue
+          FROM fact_sales f LEFT JOIN dim_products p ON f.product_key = p.product_key
+          GROUP BY p.product_name) g
+) r WHERE rank_products <= 5
