@@ -8,21 +8,29 @@ built once per session (see ``warehouse_snapshot``).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercantile.plans import analysis as A
+from mercantile.plans import incremental as INC
+from mercantile.plans import quality_report as DQ
 from mercantile.plans import reports as R
 from mercantile.plans import silver as S
-from mercantile.plans.gold import build_gold, GoldTables
+from mercantile.operators.quality import check_key
+from mercantile.plans.gold import GoldTables, build_gold
 from mercantile.plans.warehouse import (
     default_store,
     refresh_silver,
     refresh_warehouse,
+    silver_snapshot,
     warehouse_snapshot,
 )
-from mercantile.sources.schemas import SILVER
-from mercantile.sources.tables import load_bronze
+from mercantile.sources.extracts import LAYOUT_BY_TABLE, parse_extract
+from mercantile.sources.schemas import SILVER, schema
+from mercantile.sources.tables import load_bronze, read_extract_lines
 
 
 def _gold(spark: SparkSession, source_dir: str) -> GoldTables:
@@ -44,8 +52,6 @@ def _publish_silver(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 def silver_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
     stored = _publish_silver(spark, "crm_cust_info", S.silver_customers(load_bronze(spark, source_dir).crm_cust_info))
-    from mercantile.operators.quality import check_key
-
     repeated = check_key(stored, "cst_id").count()
     if repeated:
         raise RuntimeError(f"silver customers hold {repeated} repeated or NULL ids")
@@ -80,8 +86,8 @@ def silver_categories_job(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-_COUNTS = T.StructType.fromDDL("table_name STRING, row_count BIGINT")
-_LAYER_COUNTS = T.StructType.fromDDL("layer STRING, table_name STRING, row_count BIGINT")
+_COUNTS = schema("table_name STRING, row_count BIGINT")
+_LAYER_COUNTS = schema("layer STRING, table_name STRING, row_count BIGINT")
 
 
 def silver_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -290,3 +296,139 @@ def top_products_per_category_job(spark: SparkSession, source_dir: str) -> DataF
 def category_year_over_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
     g = _gold(spark, source_dir)
     return A.category_year_over_year(g.fact_sales, g.dim_products)
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def _checked(spark: SparkSession, source_dir: str):
+    """Raw tables and the stored silver tables of the same snapshot."""
+    return load_bronze(spark, source_dir), silver_snapshot(spark, source_dir)
+
+
+def dq_customer_key_violations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return DQ.customer_key_violations(load_bronze(spark, source_dir))
+
+
+def dq_product_id_violations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return DQ.product_id_violations(load_bronze(spark, source_dir))
+
+
+def dq_untrimmed_text_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return DQ.untrimmed_text(load_bronze(spark, source_dir))
+
+
+def dq_product_cost_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return DQ.product_cost(load_bronze(spark, source_dir))
+
+
+def dq_product_date_order_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return DQ.product_date_order(load_bronze(spark, source_dir))
+
+
+def dq_orphan_sales_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return DQ.orphan_sales_products(*_checked(spark, source_dir))
+
+
+def dq_orphan_sales_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return DQ.orphan_sales_customers(*_checked(spark, source_dir))
+
+
+def dq_orphan_sales_customers_as_written_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return DQ.orphan_sales_customers_as_written(*_checked(spark, source_dir))
+
+
+def dq_sales_measures_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return DQ.sales_measures(load_bronze(spark, source_dir))
+
+
+def dq_birthdate_range_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return DQ.birthdate_range(load_bronze(spark, source_dir))
+
+
+def dq_value_profiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return DQ.value_profiles(load_bronze(spark, source_dir))
+
+
+def dq_rule_preview_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return DQ.rule_preview(load_bronze(spark, source_dir))
+
+
+def dq_lookup_key_uniqueness_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return DQ.lookup_key_uniqueness(silver_snapshot(spark, source_dir))
+
+
+def data_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count every check once and store the report with its run time; checks never block the load."""
+    report = DQ.data_quality_report(*_checked(spark, source_dir))
+    stamped = report.withColumn("run_at", F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
+    stored = default_store(spark).write(stamped, "audit", "data_quality_report")
+    return stored.select("check_name", "violations")
+
+
+def dq_warehouse_invariants_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    bronze, silver = _checked(spark, source_dir)
+    return DQ.warehouse_invariants(bronze, silver, _gold(spark, source_dir))
+
+
+def erp_customer_match_rates_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return DQ.erp_customer_match_rates(silver_snapshot(spark, source_dir))
+
+
+# ---------------------------------------------------------------- delta extract files
+
+
+def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_extract_lines(spark, source_dir)
+
+
+def parse_sales_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return parse_extract(_lines(spark, source_dir), LAYOUT_BY_TABLE["crm_sales_details"])
+
+
+def parse_customer_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return parse_extract(_lines(spark, source_dir), LAYOUT_BY_TABLE["crm_cust_info"])
+
+
+def parse_product_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return parse_extract(_lines(spark, source_dir), LAYOUT_BY_TABLE["crm_prd_info"])
+
+
+def parse_erp_demographics_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return parse_extract(_lines(spark, source_dir), LAYOUT_BY_TABLE["erp_cust_az12"])
+
+
+def parse_erp_locations_extract_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return parse_extract(_lines(spark, source_dir), LAYOUT_BY_TABLE["erp_loc_a101"])
+
+
+def _delta_store(spark: SparkSession, source_dir: str):
+    """The store kept up to date by the delta-file jobs of ``source_dir``."""
+    return default_store(spark, "deltas/" + _slug(source_dir))
+
+
+def _slug(path: str) -> str:
+    return "".join(ch if ch.isalnum() else "_" for ch in path.rstrip("/"))[-80:]
+
+
+def bronze_load_extracts_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return INC.bronze_load_extracts(_delta_store(spark, source_dir), _lines(spark, source_dir))
+
+
+def incremental_sales_load_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    bronze = load_bronze(spark, source_dir)
+    return INC.incremental_sales_load(_delta_store(spark, source_dir), bronze.crm_sales_details, _lines(spark, source_dir))
+
+
+def customer_upsert_merge_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    merged = INC.customer_upsert_merge(load_bronze(spark, source_dir).crm_cust_info, _lines(spark, source_dir))
+    return _delta_store(spark, source_dir).write(merged, "silver", "crm_cust_info", SILVER["crm_cust_info"])
+
+
+def product_history_merge_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    merged = INC.product_history_merge(load_bronze(spark, source_dir).crm_prd_info, _lines(spark, source_dir))
+    return _delta_store(spark, source_dir).write(merged, "silver", "crm_prd_info", SILVER["crm_prd_info"])
+
+
+def late_sales_lines_by_file_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return INC.late_sales_lines_by_file(_lines(spark, source_dir))

@@ -24,6 +24,10 @@ BASE_VIEWS = (
     ("dim_customers", "gold_dim_customers"),
     ("dim_products", "gold_dim_products"),
     ("fact_sales", "gold_fact_sales"),
+    ("parsed_sales", "parse_sales_extract"),
+    ("parsed_customers", "parse_customer_extract"),
+    ("parsed_products", "parse_product_extract"),
+    ("extract_files", "extract_files"),
 )
 
 

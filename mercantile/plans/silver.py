@@ -57,8 +57,9 @@ def silver_products(raw: DataFrame, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> D
     )
 
 
-def _sales(raw: DataFrame, sales, price) -> DataFrame:
+def _sales(raw: DataFrame, sales, price, keep: tuple[str, ...] = ()) -> DataFrame:
     return raw.select(
+        *keep,
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",
@@ -71,9 +72,12 @@ def _sales(raw: DataFrame, sales, price) -> DataFrame:
     )
 
 
-def silver_sales(raw: DataFrame) -> DataFrame:
-    """Every order line with real dates and a consistent amount and price."""
-    return _sales(raw, C.repair_sales, C.repair_price)
+def silver_sales(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every order line with real dates and a consistent amount and price.
+
+    ``keep`` names lineage columns (such as a file name) carried in front unchanged.
+    """
+    return _sales(raw, C.repair_sales, C.repair_price, keep)
 
 
 def silver_sales_as_written(raw: DataFrame) -> DataFrame:

@@ -9,8 +9,30 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_TYPES = {
+    "STRING": T.StringType(),
+    "INT": T.IntegerType(),
+    "BIGINT": T.LongType(),
+    "DATE": T.DateType(),
+    "TIMESTAMP_NTZ": T.TimestampNTZType(),
+    "BOOLEAN": T.BooleanType(),
+    "DOUBLE": T.DoubleType(),
+}
+
+
+def _schema(columns: str) -> T.StructType:
+    """A nullable schema from 'name TYPE, name TYPE, ...' over the primitive types above.
+
+    Built without a Spark session, so schemas can be module constants.
+    """
+    fields = []
+    for column in columns.split(","):
+        name, type_name = column.split()
+        fields.append(T.StructField(name, _TYPES[type_name.upper()], True))
+    return T.StructType(fields)
+
+
+schema = _schema
 
 
 # ---------------------------------------------------------------- bronze (raw)

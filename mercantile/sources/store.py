@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-_LOG_SCHEMA = T.StructType.fromDDL(
-    "run_id STRING, committed_at TIMESTAMP_NTZ, layer STRING, table_name STRING, version STRING, row_count BIGINT"
+from mercantile.sources.schemas import schema
+
+_LOG_SCHEMA = schema(
+    "run_id STRING, committed_at TIMESTAMP_NTZ, layer STRING, table_name STRING, version STRING, "
+    "row_count BIGINT, mode STRING"
 )
 
 
@@ -34,10 +37,13 @@ def new_version() -> str:
 
 @dataclass(frozen=True)
 class Written:
+    """A staged table version; ``mode`` is 'overwrite' (replaces the table) or 'append' (adds a part)."""
+
     layer: str
     table_name: str
     version: str
     row_count: int
+    mode: str = "overwrite"
 
 
 class LayerStore:
@@ -57,8 +63,8 @@ class LayerStore:
 
     # ------------------------------------------------------------------ writing
     def stage(self, df: DataFrame, layer: str, name: str, schema: T.StructType | None = None,
-              partition_by: list[str] | None = None) -> Written:
-        """Write ``df`` as a new, not yet visible, version of ``layer.name``."""
+              partition_by: list[str] | None = None, mode: str = "overwrite") -> Written:
+        """Write ``df`` as a new, not yet visible, version (or appended part) of ``layer.name``."""
         if schema is not None:
             df = df.to(schema)
         version = new_version()
@@ -68,13 +74,13 @@ class LayerStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         rows = self.spark.read.parquet(path).count()
-        return Written(layer, name, version, rows)
+        return Written(layer, name, version, rows, mode)
 
     def commit(self, written: list[Written], run_id: str | None = None) -> str:
         """Make staged versions visible together; returns the run id."""
         run_id = run_id or new_version()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(run_id, now, w.layer, w.table_name, w.version, w.row_count) for w in written]
+        rows = [(run_id, now, w.layer, w.table_name, w.version, w.row_count, w.mode) for w in written]
         (
             self.spark.createDataFrame(rows, _LOG_SCHEMA)
             .coalesce(1)
@@ -98,26 +104,41 @@ class LayerStore:
         except AnalysisException:
             return self.spark.createDataFrame([], _LOG_SCHEMA)
 
-    def current_versions(self) -> dict[tuple[str, str], str]:
-        """(layer, table) -> version of the newest commit naming it."""
-        latest = (
-            self.log()
-            .groupBy("layer", "table_name")
-            .agg(F.max(F.struct("committed_at", "run_id", "version")).alias("v"))
-            .select("layer", "table_name", "v.version")
-            .collect()
+    def current_parts(self) -> dict[tuple[str, str], list[str]]:
+        """(layer, table) -> versions that make up the table now.
+
+        That is the newest overwrite and every append committed after it; a
+        table that was only ever appended to consists of all its appends.
+        """
+        records = sorted(
+            (r.committed_at, r.run_id, r.layer, r.table_name, r.version, r.mode)
+            for r in self.log().select("committed_at", "run_id", "layer", "table_name", "version", "mode").collect()
         )
-        return {(r.layer, r.table_name): r.version for r in latest}
+        parts: dict[tuple[str, str], list[str]] = {}
+        for _, _, layer, name, version, mode in records:
+            if mode == "append":
+                parts.setdefault((layer, name), []).append(version)
+            else:
+                parts[(layer, name)] = [version]
+        return parts
+
+    def current_versions(self) -> dict[tuple[str, str], str]:
+        """(layer, table) -> newest committed version naming it."""
+        return {key: versions[-1] for key, versions in self.current_parts().items()}
 
     def read_version(self, layer: str, name: str, version: str) -> DataFrame:
         return self.spark.read.parquet(self.version_path(layer, name, version))
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        """The current version of ``layer.name``."""
-        versions = self.current_versions()
-        if (layer, name) not in versions:
+    def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """The current content of ``layer.name`` (all of its committed parts)."""
+        parts = self.current_parts().get((layer, name))
+        if not parts:
             raise KeyError(f"no committed table {layer}.{name} under {self.root}")
-        return self.read_version(layer, name, versions[(layer, name)])
+        paths = [self.version_path(layer, name, v) for v in parts]
+        reader = self.spark.read.option("mergeSchema", "true")
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths)
 
     def exists(self, layer: str, name: str) -> bool:
-        return (layer, name) in self.current_versions()
+        return (layer, name) in self.current_parts()
