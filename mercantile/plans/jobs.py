@@ -30,7 +30,8 @@ from mercantile.plans.warehouse import (
 )
 from mercantile.sources.extracts import LAYOUT_BY_TABLE, parse_extract
 from mercantile.sources.schemas import SILVER, schema
-from mercantile.sources.tables import load_bronze, read_extract_lines
+from mercantile.sources.tables import load_bronze, read_extract_lines, table_path
+from mercantile.streaming import sales_stream as ST
 
 
 def _gold(spark: SparkSession, source_dir: str) -> GoldTables:
@@ -432,3 +433,33 @@ def product_history_merge_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 def late_sales_lines_by_file_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return INC.late_sales_lines_by_file(_lines(spark, source_dir))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _as_glob(path: str) -> str:
+    """A file path as a one-name glob, which the file stream source accepts for single files too."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/{{{name}}}"
+
+
+def _stream_store(spark: SparkSession, source_dir: str, name: str):
+    return default_store(spark, f"streams/{name}/" + _slug(source_dir))
+
+
+def streaming_sales_ingest_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the sales delta lines into the cleaned sales table; returns the committed rows."""
+    store = _stream_store(spark, source_dir, "sales_ingest")
+    lines = ST.line_stream(spark, _as_glob(table_path(source_dir, "extract_lines")))
+    ST.ingest_sales(lines, store, f"{store.root}/_checkpoint")
+    cols = ["file_name", "line_no", *SILVER["crm_sales_details"].fieldNames()]
+    return ST.ingested_sales(store).select(*cols)
+
+
+def streaming_daily_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintain daily revenue from the stream of sales delta lines; returns the current totals."""
+    store = _stream_store(spark, source_dir, "daily_revenue")
+    lines = ST.line_stream(spark, _as_glob(table_path(source_dir, "extract_lines")))
+    ST.maintain_daily_revenue(lines, store, f"{store.root}/_checkpoint")
+    return ST.daily_revenue(store)

@@ -148,7 +148,7 @@ def typed_rows(split: DataFrame, layout: Layout, keep: tuple[str, ...] = ("file_
     """Accepted lines bound by position to the layout's typed columns."""
     cols = []
     for i, (name, type_name) in enumerate(layout.fields):
-        raw = F.col("fields").getItem(i)
+        raw = F.get(F.col("fields"), i)
         text = F.when(raw != "", raw)
         cols.append(_typed(text, type_name).alias(name))
     return split.where("accepted").select(*keep, *cols)

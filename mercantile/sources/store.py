@@ -108,19 +108,23 @@ class LayerStore:
         """(layer, table) -> versions that make up the table now.
 
         That is the newest overwrite and every append committed after it; a
-        table that was only ever appended to consists of all its appends.
+        table that was only ever appended to consists of all its appends.  An
+        append committed again under the same run id (a replayed micro-batch,
+        say) replaces the earlier one, so replays never duplicate rows.
         """
         records = sorted(
             (r.committed_at, r.run_id, r.layer, r.table_name, r.version, r.mode)
             for r in self.log().select("committed_at", "run_id", "layer", "table_name", "version", "mode").collect()
         )
-        parts: dict[tuple[str, str], list[str]] = {}
-        for _, _, layer, name, version, mode in records:
+        parts: dict[tuple[str, str], dict[str, str]] = {}
+        for _, run_id, layer, name, version, mode in records:
             if mode == "append":
-                parts.setdefault((layer, name), []).append(version)
+                table = parts.setdefault((layer, name), {})
+                table.pop(run_id, None)
+                table[run_id] = version
             else:
-                parts[(layer, name)] = [version]
-        return parts
+                parts[(layer, name)] = {run_id: version}
+        return {key: list(runs.values()) for key, runs in parts.items()}
 
     def current_versions(self) -> dict[tuple[str, str], str]:
         """(layer, table) -> newest committed version naming it."""
