@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from mercantile.plans import analysis as A
 from mercantile.plans import incremental as INC
+from mercantile.plans import mining as M
 from mercantile.plans import quality_report as DQ
 from mercantile.plans import reports as R
 from mercantile.plans import silver as S
@@ -463,3 +464,47 @@ def streaming_daily_revenue_job(spark: SparkSession, source_dir: str) -> DataFra
     lines = ST.line_stream(spark, _as_glob(table_path(source_dir, "extract_lines")))
     ST.maintain_daily_revenue(lines, store, f"{store.root}/_checkpoint")
     return ST.daily_revenue(store)
+
+
+# ---------------------------------------------------------------- baskets, sketches, costing and models
+
+
+def product_pairs_bought_together_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.product_pairs_bought_together(load_bronze(spark, source_dir).crm_sales_details)
+
+
+def frequent_product_sets_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.frequent_product_sets(load_bronze(spark, source_dir).crm_sales_details)
+
+
+def approx_monthly_distinct_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.approx_monthly_distinct_customers(_gold(spark, source_dir).fact_sales)
+
+
+def approx_sales_amount_quantiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = _gold(spark, source_dir)
+    return M.approx_sales_amount_quantiles(g.fact_sales, g.dim_products)
+
+
+def approx_frequent_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.approx_frequent_products(load_bronze(spark, source_dir).crm_sales_details)
+
+
+def fact_sales_point_in_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    silver = silver_snapshot(spark, source_dir)
+    return M.fact_sales_point_in_time(silver["crm_sales_details"], silver["crm_prd_info"])
+
+
+def gross_margin_by_category_year_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    silver = silver_snapshot(spark, source_dir)
+    return M.gross_margin_by_category_year(
+        silver["crm_sales_details"], silver["crm_prd_info"], silver["erp_px_cat_g1v2"]
+    )
+
+
+def customer_rfm_clusters_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.customer_rfm_clusters(_gold(spark, source_dir).fact_sales)
+
+
+def monthly_revenue_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return M.monthly_revenue_forecast(_gold(spark, source_dir).fact_sales)
