@@ -116,15 +116,19 @@ class LayerStore:
             (r.committed_at, r.run_id, r.layer, r.table_name, r.version, r.mode)
             for r in self.log().select("committed_at", "run_id", "layer", "table_name", "version", "mode").collect()
         )
-        parts: dict[tuple[str, str], dict[str, str]] = {}
-        for _, run_id, layer, name, version, mode in records:
+        parts: dict[tuple[str, str], dict[str, tuple]] = {}
+        for committed_at, run_id, layer, name, version, mode in records:
             if mode == "append":
                 table = parts.setdefault((layer, name), {})
-                table.pop(run_id, None)
-                table[run_id] = version
+                earlier = table.get(run_id)
+                if earlier is not None and earlier[0] == committed_at:
+                    earlier[1].append(version)  # several parts of one table in one commit
+                else:
+                    table.pop(run_id, None)  # a replay of the run replaces its earlier commit
+                    table[run_id] = (committed_at, [version])
             else:
-                parts[(layer, name)] = {run_id: version}
-        return {key: list(runs.values()) for key, runs in parts.items()}
+                parts[(layer, name)] = {run_id: (committed_at, [version])}
+        return {key: [v for _, versions in runs.values() for v in versions] for key, runs in parts.items()}
 
     def current_versions(self) -> dict[tuple[str, str], str]:
         """(layer, table) -> newest committed version naming it."""
