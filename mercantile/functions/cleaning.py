@@ -88,20 +88,15 @@ def fill_null(c: Column | str, value) -> Column:
 def int_to_date(c: Column | str) -> Column:
     """A yyyymmdd integer as a date; NULL unless positive, 8 digits and a real calendar day.
 
-    Pure integer arithmetic (no string formatting or pattern parsing): every
-    argument handed to ``make_date`` is a valid day, so ANSI mode never raises.
+    Integer arithmetic feeds ``try_make_timestamp_ntz``, which yields NULL for an
+    impossible day; no string formatting or pattern parsing is involved.
     """
     c = _col(c).cast("long")
-    year = F.floor(c / 10000).cast("int")
-    month = (F.floor(c / 100) % 100).cast("int")
-    day = (c % 100).cast("int")
     eight_digits = (c >= 10000000) & (c <= 99999999)
-    month_ok = eight_digits & month.between(1, 12)
-    safe_year = F.when(eight_digits, year).otherwise(F.lit(2000))
-    safe_month = F.when(month_ok, month).otherwise(F.lit(1))
-    month_days = F.dayofmonth(F.last_day(F.make_date(safe_year, safe_month, F.lit(1))))
-    valid = month_ok & (day >= 1) & (day <= month_days)
-    return F.when(valid, F.make_date(safe_year, safe_month, F.when(valid, day).otherwise(F.lit(1))))
+    year = (c / 10000).cast("int")
+    month = ((c / 100).cast("int") % 100).cast("int")
+    day = (c % 100).cast("int")
+    return F.when(eight_digits, F.to_date(F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))))
 
 
 def repair_sales(sales: Column | str, qty: Column | str, price: Column | str) -> Column:

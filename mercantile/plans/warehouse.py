@@ -20,7 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercantile.plans.gold import GoldTables, build_gold, fact_sales
+from mercantile.plans.gold import GoldTables, dim_customers, dim_products, fact_sales
 from mercantile.plans.silver import DEFAULT_AS_OF, DEFAULT_LOAD_TS, build_silver
 from mercantile.sources.schemas import GOLD, SILVER
 from mercantile.sources.store import LayerStore, Written
@@ -71,22 +71,43 @@ def refresh_warehouse(
     as_of: dt.date = DEFAULT_AS_OF,
     load_ts: dt.datetime = DEFAULT_LOAD_TS,
 ) -> tuple[str, list[Written]]:
-    """Rebuild silver and gold and commit all nine tables together; returns (run id, tables)."""
-    written, silver = stage_silver(store, bronze, as_of, load_ts)
-    gold = build_gold(silver)
-    # Both dimensions are numbered (and checkpointed) concurrently; the fact
-    # then joins the stored dimension rows, so its keys match them exactly.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        dims = {
-            name: pool.submit(store.stage, getattr(gold, name), "gold", name, GOLD[name])
-            for name in ("dim_customers", "dim_products")
-        }
-        dim_written = {name: f.result() for name, f in dims.items()}
-    written.extend(dim_written.values())
-    customers = store.read_version("gold", "dim_customers", dim_written["dim_customers"].version)
-    products = store.read_version("gold", "dim_products", dim_written["dim_products"].version)
-    fact = fact_sales(silver["crm_sales_details"], products, customers)
-    written.append(store.stage(fact, "gold", "fact_sales", GOLD["fact_sales"]))
+    """Rebuild silver and gold and commit all nine tables together; returns (run id, tables).
+
+    Work is submitted as concurrent Spark jobs ordered only by data dependencies:
+    each dimension is numbered as soon as its silver inputs are stored (while
+    the large sales table is still being written), and the fact joins the
+    stored sales to the stored dimensions, so all keys come from one snapshot.
+    """
+    tables = build_silver(bronze, as_of, load_ts)
+    with ThreadPoolExecutor(max_workers=len(tables) + 3) as pool:
+        silver = {name: pool.submit(store.stage, df, "silver", name, SILVER[name]) for name, df in tables.items()}
+
+        def stored(name: str) -> DataFrame:
+            w = silver[name].result()
+            return store.read_version("silver", name, w.version)
+
+        def customers() -> Written:
+            dim = dim_customers(stored("crm_cust_info"), stored("erp_cust_az12"), stored("erp_loc_a101"))
+            return store.stage(dim, "gold", "dim_customers", GOLD["dim_customers"])
+
+        def products() -> Written:
+            dim = dim_products(stored("crm_prd_info"), stored("erp_px_cat_g1v2"))
+            return store.stage(dim, "gold", "dim_products", GOLD["dim_products"])
+
+        dims = {"dim_customers": pool.submit(customers), "dim_products": pool.submit(products)}
+
+        def fact() -> Written:
+            c, p = dims["dim_customers"].result(), dims["dim_products"].result()
+            joined = fact_sales(
+                stored("crm_sales_details"),
+                store.read_version("gold", p.table_name, p.version),
+                store.read_version("gold", c.table_name, c.version),
+            )
+            return store.stage(joined, "gold", "fact_sales", GOLD["fact_sales"])
+
+        fact_future = pool.submit(fact)
+        written = [silver[name].result() for name in SILVER]
+        written += [dims["dim_customers"].result(), dims["dim_products"].result(), fact_future.result()]
     run_id = store.commit(written)
     return run_id, written
 
