@@ -19,6 +19,7 @@ from mercantile.plans import incremental as INC
 from mercantile.plans import mining as M
 from mercantile.plans import quality_report as DQ
 from mercantile.plans import reports as R
+from mercantile.plans import scalars as SC
 from mercantile.plans import silver as S
 from mercantile.operators.quality import check_key
 from mercantile.plans.gold import GoldTables, build_gold
@@ -508,3 +509,22 @@ def customer_rfm_clusters_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 def monthly_revenue_forecast_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.monthly_revenue_forecast(_gold(spark, source_dir).fact_sales)
+
+
+# ---------------------------------------------------------------- scalar function families
+
+
+def scalar_string_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SC.scalar_string(load_bronze(spark, source_dir).crm_prd_info)
+
+
+def scalar_date_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SC.scalar_date(load_bronze(spark, source_dir).crm_sales_details)
+
+
+def scalar_math_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SC.scalar_math(load_bronze(spark, source_dir).crm_sales_details)
+
+
+def scalar_conditional_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return SC.scalar_conditional(load_bronze(spark, source_dir).crm_cust_info)
