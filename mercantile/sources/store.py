@@ -104,17 +104,21 @@ class LayerStore:
         except AnalysisException:
             return self.spark.createDataFrame([], _LOG_SCHEMA)
 
-    def current_parts(self) -> dict[tuple[str, str], list[str]]:
-        """(layer, table) -> versions that make up the table now.
+    def current_parts(self, layer: str | None = None, name: str | None = None) -> dict[tuple[str, str], list[str]]:
+        """(layer, table) -> versions that make up the table now (only ``layer.name`` when given).
 
         That is the newest overwrite and every append committed after it; a
         table that was only ever appended to consists of all its appends.  An
         append committed again under the same run id (a replayed micro-batch,
         say) replaces the earlier one, so replays never duplicate rows.
         """
+        log = self.log()
+        if layer is not None and name is not None:
+            # Only this table's records reach the driver.
+            log = log.where((F.col("layer") == layer) & (F.col("table_name") == name))
         records = sorted(
             (r.committed_at, r.run_id, r.layer, r.table_name, r.version, r.mode)
-            for r in self.log().select("committed_at", "run_id", "layer", "table_name", "version", "mode").collect()
+            for r in log.select("committed_at", "run_id", "layer", "table_name", "version", "mode").collect()
         )
         parts: dict[tuple[str, str], dict[str, tuple]] = {}
         for committed_at, run_id, layer, name, version, mode in records:
@@ -139,7 +143,7 @@ class LayerStore:
 
     def read(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The current content of ``layer.name`` (all of its committed parts)."""
-        parts = self.current_parts().get((layer, name))
+        parts = self.current_parts(layer, name).get((layer, name))
         if not parts:
             raise KeyError(f"no committed table {layer}.{name} under {self.root}")
         paths = [self.version_path(layer, name, v) for v in parts]
@@ -149,4 +153,4 @@ class LayerStore:
         return reader.parquet(*paths)
 
     def exists(self, layer: str, name: str) -> bool:
-        return (layer, name) in self.current_parts()
+        return (layer, name) in self.current_parts(layer, name)
