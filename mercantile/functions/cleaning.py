@@ -81,6 +81,11 @@ def product_number(product_key: Column | str) -> Column:
     return F.substr(_col(product_key), F.lit(7))
 
 
+def ntz_literal(value) -> Column:
+    """A wall-clock timestamp literal (TIMESTAMP_NTZ), independent of any time zone setting."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def fill_null(c: Column | str, value) -> Column:
     return F.coalesce(_col(c), F.lit(value))
 

@@ -21,6 +21,7 @@ from mercantile.plans import quality_report as DQ
 from mercantile.plans import reports as R
 from mercantile.plans import scalars as SC
 from mercantile.plans import silver as S
+from mercantile.functions.cleaning import ntz_literal
 from mercantile.operators.quality import check_key
 from mercantile.plans.gold import GoldTables, build_gold
 from mercantile.plans.warehouse import (
@@ -364,7 +365,7 @@ def dq_lookup_key_uniqueness_job(spark: SparkSession, source_dir: str) -> DataFr
 def data_quality_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count every check once and store the report with its run time; checks never block the load."""
     report = DQ.data_quality_report(*_checked(spark, source_dir))
-    stamped = report.withColumn("run_at", F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
+    stamped = report.withColumn("run_at", ntz_literal(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
     stored = default_store(spark).write(stamped, "audit", "data_quality_report")
     return stored.select("check_name", "violations")
 

@@ -53,7 +53,7 @@ def silver_products(raw: DataFrame, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> D
         C.decode_product_line("prd_line").alias("prd_line"),
         F.to_date("prd_start_dt").alias("prd_start_dt"),
         next_start_minus_one_day("prd_key", "prd_start_dt", tiebreak=["prd_id"]).alias("prd_end_dt"),
-        F.lit(load_ts).cast("timestamp_ntz").alias("dwh_create_date"),
+        C.ntz_literal(load_ts).alias("dwh_create_date"),
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercantile.functions.cleaning import ntz_literal
 from mercantile.sources.store import LayerStore
 
 
@@ -57,7 +58,7 @@ def add_column_after(df: DataFrame, name: str, data_type: T.DataType | str, afte
 
 def audit_stamp(df: DataFrame, load_ts, column: str = "dwh_create_date") -> DataFrame:
     """Record the load time on every row."""
-    return df.withColumn(column, F.lit(load_ts).cast("timestamp_ntz"))
+    return df.withColumn(column, ntz_literal(load_ts))
 
 
 def retype_columns(df: DataFrame, conversions: Mapping[str, Callable[[Column], Column]]) -> DataFrame:

@@ -109,3 +109,22 @@ def test_rules_are_codegen_friendly(spark):
     )
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_load_time_ignores_the_session_time_zone(spark):
+    from mercantile.plans.silver import silver_products
+
+    raw = spark.createDataFrame(
+        [(1, "AB-CD-X-1", "n", 5, "R", dt.datetime(2020, 1, 1, 10, 30), None)],
+        "prd_id long, prd_key string, prd_nm string, prd_cost int, prd_line string, "
+        "prd_start_dt timestamp_ntz, prd_end_dt timestamp_ntz",
+    )
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/Los_Angeles", "Asia/Kolkata", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            row = silver_products(raw, dt.datetime(2025, 1, 1, 0, 0)).first()
+            assert row.dwh_create_date == dt.datetime(2025, 1, 1, 0, 0), zone
+            assert row.prd_start_dt == dt.date(2020, 1, 1), zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
