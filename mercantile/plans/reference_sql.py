@@ -28,6 +28,7 @@ BASE_VIEWS = (
     ("parsed_customers", "parse_customer_extract"),
     ("parsed_products", "parse_product_extract"),
     ("extract_files", "extract_files"),
+    ("delta_sales", "incremental_sales_load"),
 )
 
 
