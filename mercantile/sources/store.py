@@ -17,7 +17,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -69,12 +69,13 @@ class LayerStore:
             df = df.to(schema)
         version = new_version()
         path = self.version_path(layer, name, version)
-        writer = df.write.mode("errorifexists")
+        # The row count is observed while writing, so no second pass reads the files back.
+        observed = Observation(f"rows-{version}")
+        writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        return Written(layer, name, version, rows, mode)
+        return Written(layer, name, version, int(observed.get["rows"]), mode)
 
     def commit(self, written: list[Written], run_id: str | None = None) -> str:
         """Make staged versions visible together; returns the run id."""
