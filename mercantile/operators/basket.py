@@ -4,9 +4,10 @@ A basket is the set of distinct items of one order.  Item sets are counted
 level by level: single items first, then only combinations whose every
 prefix was frequent are extended with a larger frequent item of the same
 basket.  Every count is exact; pruning only skips sets that cannot reach the
-threshold.  Emission joins baskets on the order key; an order holding a large
-share of all lines is split by adaptive skew-join handling, and each level's
-counts are combined map-side before their shuffle.
+threshold.  Only baskets of bounded size are expanded into combinations; an
+order holding a large share of all lines is counted against candidate sets by
+a membership join instead, and each level's counts are combined map-side
+before their shuffle.
 """
 
 from __future__ import annotations
@@ -40,16 +41,54 @@ def _extend(level: DataFrame, frequent_items: DataFrame) -> DataFrame:
     )
 
 
-def frequent_itemsets(basket_items: DataFrame, min_count: int, max_size: int) -> DataFrame:
+def _count_in(candidates: DataFrame, membership: DataFrame, size: int) -> DataFrame:
+    """(items, orders) of candidate sets over ``membership`` baskets, without expanding any basket.
+
+    Each candidate meets only the baskets holding one of its items; a basket
+    holds the whole set when all ``size`` items meet it.
+    """
+    exploded = candidates.select("items", F.explode("items").alias("item"))
+    hits = exploded.join(membership, "item").groupBy("items", "basket").agg(F.count(F.lit(1)).alias("_n"))
+    return hits.where(F.col("_n") == size).groupBy("items").agg(F.count(F.lit(1)).alias("_large"))
+
+
+def frequent_itemsets(
+    basket_items: DataFrame, min_count: int, max_size: int, max_basket_items: int = 32
+) -> DataFrame:
     """(items sorted ascending, set_size, orders) for every set of 1..max_size items held by
-    at least ``min_count`` baskets."""
+    at least ``min_count`` baskets.
+
+    Baskets with at most ``max_basket_items`` frequent items are expanded into
+    their candidate sets.  Larger baskets are never expanded: while there are
+    fewer of them than ``min_count``, every frequent set must already occur in
+    ``min_count - large`` small baskets, so those candidates are counted in the
+    large baskets by a membership join whose size is bounded by candidates x
+    large baskets.  Only when ``min_count`` or more baskets are that large are
+    they expanded as well.
+    """
     single = item_support(basket_items).where(F.col("orders") >= min_count)
     frequent_items = basket_items.join(single.select("item"), "item", "left_semi")
+    sizes = frequent_items.groupBy("basket").agg(F.count(F.lit(1)).alias("_size"))
+    large_baskets = sizes.where(F.col("_size") > max_basket_items).select("basket")
+    n_large = large_baskets.count()
+    bounded = 0 < n_large < min_count
+    if bounded:
+        large = frequent_items.join(large_baskets, "basket", "left_semi")
+        expanded = frequent_items.join(large_baskets, "basket", "left_anti")
+    else:
+        large, expanded = None, frequent_items
     result = single.select(F.array("item").alias("items"), F.lit(1).alias("set_size"), "orders")
-    level = frequent_items.select("basket", F.array("item").alias("items"))
+    level = expanded.select("basket", F.array("item").alias("items"))
     for size in range(2, max_size + 1):
-        candidates = _extend(level, frequent_items)
-        counted = candidates.groupBy("items").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_count)
+        candidates = _extend(level, expanded)
+        counted = candidates.groupBy("items").agg(F.count(F.lit(1)).alias("orders"))
+        if bounded:
+            possible = counted.where(F.col("orders") >= min_count - n_large)
+            extra = _count_in(possible.select("items"), large, size)
+            counted = possible.join(extra, "items", "left").select(
+                "items", (F.col("orders") + F.coalesce(F.col("_large"), F.lit(0))).alias("orders")
+            )
+        counted = counted.where(F.col("orders") >= min_count)
         result = result.unionByName(counted.select("items", F.lit(size).alias("set_size"), "orders"))
         if size < max_size:
             level = candidates.join(counted.select("items"), "items", "left_semi")

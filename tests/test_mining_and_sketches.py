@@ -8,6 +8,8 @@ import math
 import random
 from collections import Counter
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from mercantile.operators.basket import baskets, frequent_itemsets, min_count_for_share
@@ -134,3 +136,26 @@ def test_rfm_clusters_cover_every_buyer(spark, data_dir):
     assert {r.cluster for r in clusters.select("cluster").distinct().collect()} <= {0, 1, 2}
     means = clusters.groupBy("cluster").agg(F.avg("monetary").alias("m")).orderBy("cluster").collect()
     assert [r.m for r in means] == sorted(r.m for r in means)
+
+
+def _with_giant_orders(n_giant: int, seed: int = 11):
+    # Made-up order lines plus `n_giant` orders that each hold most of the catalogue.
+    rng = random.Random(seed)
+    products = [f"P{i:03d}" for i in range(60)]
+    rows = []
+    for order in range(400):
+        for _ in range(rng.randint(1, 4)):
+            rows.append((f"SO{order}", products[min(int(rng.expovariate(0.25)), 59)]))
+    for g in range(n_giant):
+        rows += [(f"BIG{g}", p) for p in products if rng.random() < 0.9]
+    return rows
+
+
+@pytest.mark.parametrize("n_giant", [1, 3, 12])
+def test_large_baskets_are_counted_without_expansion(spark, n_giant):
+    rows = _with_giant_orders(n_giant)
+    df = spark.createDataFrame(rows, "sls_ord_num string, sls_prd_key string")
+    items = baskets(df, "sls_ord_num", "sls_prd_key")
+    got = {tuple(r["items"]): r["orders"] for r in frequent_itemsets(items, 8, 3, max_basket_items=6).collect()}
+    expected, _ = _brute_sets(rows, 8, 3)
+    assert got == expected
