@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from mercantile.functions import cleaning as C
 from mercantile.functions.dates import calendar_months, completed_months, completed_years
 
+# All values in this module are made up for the test, including deliberately malformed codes.
 # (raw sales, quantity, price) -> (default sales, price), (as-written sales, price)
 REPAIR_CASES = [
     ((10, 1, 10), (10, 10), (10, 10)),

@@ -14,6 +14,8 @@ from mercantile.operators.quality import check_key, orphans, orphans_not_in
 from mercantile.operators.versioning import next_start_minus_one_day, valid_at
 from mercantile.operators.analytics import top_k_with_ties
 
+# All rows in this module are made up for the test.
+
 
 def test_latest_per_key_keeps_one_whole_row(spark):
     rows = [

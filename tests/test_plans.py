@@ -49,3 +49,8 @@ def test_surrogate_keys_avoid_a_global_window(spark, data_dir):
     singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
     # The only single-partition exchange carries one count per range partition.
     assert singles and all("HashAggregate(keys=[_part" in lines[i + 1] for i in singles)
+
+
+def test_global_rank_is_limited_before_its_exchange(spark, data_dir):
+    plan = _plan(jobs.top_products_ranked_job(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("WindowGroupLimit") >= 2
