@@ -20,7 +20,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from mercantile.sources.schemas import schema
 
@@ -30,6 +29,9 @@ _LOG_SCHEMA = schema(
 )
 
 
+_KNOWN_LOGS: set[str] = set()
+
+
 def new_version() -> str:
     """A sortable, unique version label."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
@@ -98,12 +100,18 @@ class LayerStore:
         return self.read_version(w.layer, w.table_name, w.version)
 
     # ------------------------------------------------------------------ reading
+    def _ensure_log(self) -> None:
+        """Create the (empty) commit log once, so reading it never fails on a new store."""
+        if self.log_path in _KNOWN_LOGS:
+            return
+        # Appending no records creates the folder if needed and changes nothing otherwise.
+        self.spark.createDataFrame([], _LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+        _KNOWN_LOGS.add(self.log_path)
+
     def log(self) -> DataFrame:
         """All commit records; empty when nothing was committed yet."""
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], _LOG_SCHEMA)
+        self._ensure_log()
+        return self.spark.read.schema(_LOG_SCHEMA).json(self.log_path)
 
     def current_parts(self, layer: str | None = None, name: str | None = None) -> dict[tuple[str, str], list[str]]:
         """(layer, table) -> versions that make up the table now (only ``layer.name`` when given).
