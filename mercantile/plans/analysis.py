@@ -364,3 +364,66 @@ def category_year_over_year(f: DataFrame, p: DataFrame) -> DataFrame:
             F.col("py_sales") != 0, F.col("change").cast("double") / F.col("py_sales").cast("double") * 100
         ).alias("pct_change"),
     )
+
+
+def product_line_year_mix(f: DataFrame, p: DataFrame) -> DataFrame:
+    """Yearly revenue, units and lines per decoded product line, with each line's share of its year.
+
+    Orphan sales and products without a line form the NULL line.  The fact is
+    aggregated per (year, product key) before the line is attached.
+    """
+    per_key = (
+        _dated(f)
+        .groupBy(F.year("order_date").alias("order_year"), "product_key")
+        .agg(
+            F.sum("sales_amount").alias("_s"),
+            F.sum("quantity").alias("_q"),
+            F.count(F.lit(1)).alias("_n"),
+        )
+    )
+    per_line = (
+        per_key.join(p.select("product_key", "product_line"), "product_key", "left")
+        .groupBy("order_year", "product_line")
+        .agg(
+            F.sum("_s").cast("long").alias("total_sales"),
+            F.sum("_q").cast("long").alias("total_quantity"),
+            F.sum("_n").cast("long").alias("lines"),
+        )
+    )
+    year_total = F.sum("total_sales").over(Window.partitionBy("order_year"))
+    return per_line.select(
+        F.col("order_year").cast("int"),
+        "product_line",
+        "total_sales",
+        "total_quantity",
+        "lines",
+        F.round(F.try_divide(F.col("total_sales").cast("double"), year_total.cast("double")) * 100, 2).alias(
+            "share_of_year"
+        ),
+    )
+
+
+def customer_repeat_purchase_interval(f: DataFrame) -> DataFrame:
+    """Days between consecutive distinct order dates per customer with at least two of them.
+
+    Dates are first reduced to distinct (customer, date) pairs, so the window
+    per customer holds at most one row per calendar day.
+    """
+    days = (
+        f.where(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
+        .select("customer_key", "order_date")
+        .distinct()
+    )
+    gaps = days.withColumn(
+        "_gap", F.datediff("order_date", F.lag("order_date").over(Window.partitionBy("customer_key").orderBy("order_date")))
+    )
+    return (
+        gaps.groupBy("customer_key")
+        .agg(
+            F.count(F.lit(1)).alias("order_days"),
+            F.median("_gap").cast("double").alias("median_interval_days"),
+            F.avg(F.col("_gap").cast("double")).alias("mean_interval_days"),
+            F.max("_gap").cast("int").alias("max_interval_days"),
+        )
+        .where(F.col("order_days") >= 2)
+    )

@@ -529,3 +529,12 @@ def scalar_math_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def scalar_conditional_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return SC.scalar_conditional(load_bronze(spark, source_dir).crm_cust_info)
+
+
+def product_line_year_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = _gold(spark, source_dir)
+    return A.product_line_year_mix(g.fact_sales, g.dim_products)
+
+
+def customer_repeat_purchase_interval_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.customer_repeat_purchase_interval(_gold(spark, source_dir).fact_sales)
