@@ -15,15 +15,17 @@ the dimensions.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercantile.plans.gold import GoldTables, dim_customers, dim_products, fact_sales
 from mercantile.plans.silver import DEFAULT_AS_OF, DEFAULT_LOAD_TS, build_silver
 from mercantile.sources.schemas import GOLD, SILVER
-from mercantile.sources.store import LayerStore, Written
+from mercantile.sources.store import LayerStore, Written, new_version
 from mercantile.sources.tables import BronzeTables, load_bronze
 from mercantile.session import warehouse_dir
 
@@ -70,9 +72,13 @@ def refresh_warehouse(
     bronze: BronzeTables,
     as_of: dt.date = DEFAULT_AS_OF,
     load_ts: dt.datetime = DEFAULT_LOAD_TS,
+    tag: str | None = None,
 ) -> tuple[str, list[Written]]:
     """Rebuild silver and gold and commit all nine tables together; returns (run id, tables).
 
+    ``tag`` (e.g. a source fingerprint) is appended to the run id, so the run can
+    be found again by ``find_run``.
+
     Work is submitted as concurrent Spark jobs ordered only by data dependencies:
     each dimension is numbered as soon as its silver inputs are stored (while
     the large sales table is still being written), and the fact joins the
@@ -108,10 +114,44 @@ def refresh_warehouse(
         fact_future = pool.submit(fact)
         written = [silver[name].result() for name in SILVER]
         written += [dims["dim_customers"].result(), dims["dim_products"].result(), fact_future.result()]
-    run_id = store.commit(written)
+    run_id = store.commit(written, run_id=f"{new_version()}~{tag}" if tag else None)
     return run_id, written
 
 
+def source_fingerprint(bronze: BronzeTables, as_of: dt.date, load_ts: dt.datetime) -> str:
+    """A digest of the raw tables' file names and the build parameters.
+
+    Rewritten sources get new file names (Spark never reuses them), so a
+    different fingerprint means different inputs.
+    """
+    digest = hashlib.sha256()
+    for name, table in sorted(bronze.as_dict().items()):
+        digest.update(name.encode())
+        for path in sorted(table.inputFiles()):
+            digest.update(path.encode())
+    digest.update(as_of.isoformat().encode())
+    digest.update(load_ts.isoformat().encode())
+    return digest.hexdigest()[:24]
+
+
+def find_run(store: LayerStore, tag: str) -> list[Written] | None:
+    """The tables of the newest complete warehouse run committed with ``tag``, if any."""
+    records = (
+        store.log()
+        .where(F.col("run_id").endswith(f"~{tag}"))
+        .select("committed_at", "run_id", "layer", "table_name", "version", "row_count")
+        .collect()
+    )
+    runs: dict[str, list] = {}
+    for r in records:
+        runs.setdefault(r.run_id, []).append(r)
+    complete = [rows for rows in runs.values() if len(rows) == len(SILVER) + len(GOLD)]
+    if not complete:
+        return None
+    newest = max(complete, key=lambda rows: (rows[0].committed_at, rows[0].run_id))
+    return [Written(r.layer, r.table_name, r.version, r.row_count) for r in newest]
+
+
 def stored_gold(store: LayerStore, written: list[Written]) -> GoldTables:
     versions = {w.table_name: w.version for w in written if w.layer == "gold"}
     return GoldTables(**{name: store.read_version("gold", name, versions[name]) for name in GOLD})
@@ -131,7 +171,11 @@ def _snapshot(spark: SparkSession, source_dir: str, as_of: dt.date, load_ts: dt.
     with _SNAPSHOT_LOCK:
         if key not in _SNAPSHOTS:
             store = default_store(spark)
-            _, written = refresh_warehouse(store, load_bronze(spark, source_dir), as_of, load_ts)
+            bronze = load_bronze(spark, source_dir)
+            tag = source_fingerprint(bronze, as_of, load_ts)
+            written = find_run(store, tag)
+            if written is None:
+                _, written = refresh_warehouse(store, bronze, as_of, load_ts, tag=tag)
             _SNAPSHOTS[key] = (store, written)
         return _SNAPSHOTS[key]
 
@@ -142,7 +186,12 @@ def warehouse_snapshot(
     as_of: dt.date = DEFAULT_AS_OF,
     load_ts: dt.datetime = DEFAULT_LOAD_TS,
 ) -> GoldTables:
-    """Stored gold tables for ``source_dir``, refreshed once per session and source."""
+    """Stored gold tables for ``source_dir``.
+
+    A committed warehouse built from the same source files and parameters is
+    reused (also across sessions when the warehouse folder is shared);
+    otherwise the warehouse is refreshed once and remembered for the session.
+    """
     store, written = _snapshot(spark, source_dir, as_of, load_ts)
     return stored_gold(store, written)
 

@@ -93,3 +93,21 @@ def test_stream_restart_loses_and_duplicates_nothing(spark, scratch, data_dir):
     got = ST.ingested_sales(store).select("file_name", "line_no", "sls_sales").collect()
     expected = ST.cleaned_sales(lines).select("file_name", "line_no", "sls_sales").collect()
     assert canonical(got) == canonical(expected)
+
+
+def test_snapshot_reuses_a_committed_warehouse_of_the_same_sources(spark, scratch, data_dir):
+    from mercantile.plans.silver import DEFAULT_AS_OF, DEFAULT_LOAD_TS
+    from mercantile.plans.warehouse import find_run, source_fingerprint
+
+    store = LayerStore(spark, scratch)
+    bronze = load_bronze(spark, f"{data_dir}/sf0.001")
+    tag = source_fingerprint(bronze, DEFAULT_AS_OF, DEFAULT_LOAD_TS)
+    assert find_run(store, tag) is None
+    _, written = refresh_warehouse(store, bronze, tag=tag)
+    found = find_run(store, tag)
+    assert sorted((w.layer, w.table_name, w.version) for w in found) == sorted(
+        (w.layer, w.table_name, w.version) for w in written
+    )
+    other = load_bronze(spark, f"{data_dir}/sf0.01")
+    assert source_fingerprint(other, DEFAULT_AS_OF, DEFAULT_LOAD_TS) != tag
+    assert source_fingerprint(bronze, DEFAULT_AS_OF.replace(day=2), DEFAULT_LOAD_TS) != tag
