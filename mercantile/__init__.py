@@ -1,0 +1 @@
+"""mercantile: a PySpark warehouse and sales-analytics library for CRM and ERP extracts."""

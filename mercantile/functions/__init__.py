@@ -1,0 +1 @@
+"""Column-level rules: cleaning, decoding and calendar arithmetic."""

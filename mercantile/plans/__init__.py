@@ -1,0 +1 @@
+"""Warehouse layers, reports, quality checks, incremental loads and the runnable jobs."""

@@ -1,0 +1 @@
+"""Readers, schemas, parsers and the layered table store."""

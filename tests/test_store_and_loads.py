@@ -111,3 +111,33 @@ def test_snapshot_reuses_a_committed_warehouse_of_the_same_sources(spark, scratc
     other = load_bronze(spark, f"{data_dir}/sf0.01")
     assert source_fingerprint(other, DEFAULT_AS_OF, DEFAULT_LOAD_TS) != tag
     assert source_fingerprint(bronze, DEFAULT_AS_OF.replace(day=2), DEFAULT_LOAD_TS) != tag
+
+
+def test_customer_merge_prefers_delta_then_later_extraction(spark):
+    import datetime as dt
+
+    from mercantile.sources.schemas import BRONZE, EXTRACT_LINES
+
+    # Made-up customer rows and delta lines for the test.
+    base = spark.createDataFrame(
+        [(1, "CX1", "Old", "A", "S", "M", dt.date(2020, 1, 1)), (2, "CX2", "Keep", "B", "M", "F", dt.date(2020, 5, 1))],
+        BRONZE["crm_cust_info"],
+    )
+    header = "cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date"
+    lines = spark.createDataFrame(
+        [
+            ("source_crm/cust_info_20200102_000.csv", 1, header, dt.datetime(2020, 1, 2, 3, 0)),
+            ("source_crm/cust_info_20200102_000.csv", 2, "1,CX1, First ,A,s,f,2020-01-01\r", dt.datetime(2020, 1, 2, 3, 0)),
+            ("source_crm/cust_info_20200103_000.csv", 1, header, dt.datetime(2020, 1, 3, 3, 0)),
+            ("source_crm/cust_info_20200103_000.csv", 2, "1,CX1,Second,A,m,m,2020-01-01", dt.datetime(2020, 1, 3, 3, 0)),
+            ("source_crm/cust_info_20200103_000.csv", 3, "2,CX2,Older,B,M,F,2019-01-01", dt.datetime(2020, 1, 3, 3, 0)),
+            ("source_crm/cust_info_20200103_000.csv", 4, "3,CX3,Comma, inside,B,M,F,2020-01-01", dt.datetime(2020, 1, 3, 3, 0)),
+        ],
+        EXTRACT_LINES,
+    )
+    merged = {r.cst_id: r for r in INC.customer_upsert_merge(base, lines).collect()}
+    assert set(merged) == {1, 2}
+    assert (merged[1].cst_firstname, merged[1].cst_marital_status, merged[1].cst_gndr) == ("Second", "Married", "Male")
+    assert merged[2].cst_firstname == "Keep"
+    again = {r.cst_id: tuple(r) for r in INC.customer_upsert_merge(base, lines).collect()}
+    assert again == {k: tuple(v) for k, v in merged.items()}
