@@ -53,14 +53,17 @@ def customer_age_range(c: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFram
 
 
 def total_sales(f: DataFrame) -> DataFrame:
+    """Revenue over every fact line (NULL amounts skipped)."""
     return f.agg(F.sum("sales_amount").cast("long").alias("total_sales"))
 
 
 def total_items_sold(f: DataFrame) -> DataFrame:
+    """Units over every fact line, negative quantities included."""
     return f.agg(F.sum("quantity").cast("long").alias("total_quantity"))
 
 
 def avg_selling_price(f: DataFrame) -> DataFrame:
+    """Mean unit price per line, not weighted by quantity."""
     return f.agg(F.avg(F.col("price").cast("double")).alias("avg_price"))
 
 
@@ -73,10 +76,12 @@ def order_counts(f: DataFrame) -> DataFrame:
 
 
 def total_products(p: DataFrame) -> DataFrame:
+    """Current products that have a name (names not deduplicated)."""
     return p.agg(F.count("product_name").alias("total_products"))
 
 
 def total_customers(c: DataFrame) -> DataFrame:
+    """Customer dimension rows."""
     return c.agg(F.count("customer_key").alias("total_customers"))
 
 
@@ -138,18 +143,22 @@ def _count_by(df: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def customers_by_country(c: DataFrame) -> DataFrame:
+    """Customers per country value (N/A and NULL included), largest first."""
     return _count_by(c, "country", "total_customers")
 
 
 def customers_by_gender(c: DataFrame) -> DataFrame:
+    """Customers per gender value, largest first."""
     return _count_by(c, "gender", "total_customers")
 
 
 def products_by_category(p: DataFrame) -> DataFrame:
+    """Current products per category (NULL for uncategorized), largest first."""
     return _count_by(p, "category", "total_products")
 
 
 def avg_cost_by_category(p: DataFrame) -> DataFrame:
+    """Mean product cost per category (filled zeros and negatives count), highest first."""
     return (
         p.groupBy("category")
         .agg(F.avg(F.col("cost").cast("double")).alias("average_cost"))
@@ -185,15 +194,18 @@ def revenue_by_product_name(f: DataFrame, p: DataFrame) -> DataFrame:
 
 
 def top_products(f: DataFrame, p: DataFrame, k: int = 5) -> DataFrame:
+    """The k product names with the highest revenue; the NULL name (orphans) competes."""
     return top_k(revenue_by_product_name(f, p), "total_revenue", k, ["product_name"])
 
 
 def top_products_ranked(f: DataFrame, p: DataFrame, k: int = 5) -> DataFrame:
+    """Product names ranked by revenue, every name ranked k or better, ties kept."""
     ranked = top_k_with_ties(revenue_by_product_name(f, p), "total_revenue", k, "rank_products")
     return ranked.orderBy("rank_products", F.col("product_name").asc_nulls_first())
 
 
 def bottom_products(f: DataFrame, p: DataFrame, k: int = 5) -> DataFrame:
+    """The k product names with the lowest revenue among those that sold."""
     return bottom_k(revenue_by_product_name(f, p), "total_revenue", k, ["product_name"])
 
 
