@@ -15,7 +15,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mercantile.functions.cleaning import int_to_date
 from mercantile.operators.dedup import latest_per_key

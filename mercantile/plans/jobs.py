@@ -2,8 +2,9 @@
 
 ``source_dir`` holds the raw tables as ``<name>.parquet``.  Jobs that publish
 tables write them through the layered store under the session's warehouse
-folder; report jobs read the stored gold snapshot of ``source_dir``, which is
-built once per session (see ``warehouse_snapshot``).
+folder; report jobs read the stored gold snapshot of ``source_dir``: the newest
+committed warehouse built from the same source files, else one refreshed once
+per session (see ``warehouse_snapshot``).
 """
 
 from __future__ import annotations
@@ -11,8 +12,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from mercantile.plans import analysis as A
 from mercantile.plans import incremental as INC
