@@ -427,3 +427,15 @@ def customer_repeat_purchase_interval(f: DataFrame) -> DataFrame:
         )
         .where(F.col("order_days") >= 2)
     )
+
+
+def customer_retention_curve(f: DataFrame, horizon: int = 12) -> DataFrame:
+    """Share of each monthly acquisition cohort buying again 1..``horizon`` months after its first month."""
+    cells = customer_cohorts_monthly(f).where(F.col("months_since").between(1, horizon))
+    return cells.select(
+        "cohort_month",
+        "months_since",
+        "active_customers",
+        "cohort_size",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention_rate"),
+    )

@@ -537,3 +537,7 @@ def product_line_year_mix_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 def customer_repeat_purchase_interval_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.customer_repeat_purchase_interval(_gold(spark, source_dir).fact_sales)
+
+
+def customer_retention_curve_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.customer_retention_curve(_gold(spark, source_dir).fact_sales)
