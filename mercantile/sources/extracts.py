@@ -111,8 +111,9 @@ def lenient_timestamp(text: Column, allow_time: bool = True) -> Column:
         if allow_time
         else (F.lit(0), F.lit(0), F.lit(0))
     )
+    # make_timestamp accepts second 60 (rolling into the next minute); a real time stops at 59.
     return F.when(
-        text.rlike(pattern) & (part(1) >= 1),
+        text.rlike(pattern) & (part(1) >= 1) & (second <= 59),
         F.try_make_timestamp_ntz(part(1), part(2), part(3), hour, minute, second),
     )
 

@@ -72,3 +72,13 @@ def test_layer_steps(spark, scratch):
     rewritten = L.rewrite_column(stamped, "prd_key", F.lower("prd_key"))
     L.publish_view(rewritten, "layer_step_view")
     assert spark.sql("SELECT prd_key FROM layer_step_view").first().prd_key == "k"
+
+
+def test_lenient_timestamps(spark):
+    from mercantile.sources.extracts import lenient_timestamp
+
+    # Made-up timestamp texts, valid and invalid.
+    texts = ["2020-01-02 03:04:05", "2020-01-02", "2020-02-30 00:00:00", "2020-01-02 24:00:00", "2020-01-02 10:00:60",
+             "0000-01-01", "2020-1-2", "2020-01-02T03:04:05", None, ""]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(lenient_timestamp(F.col("t"))).collect()]
+    assert got == [dt.datetime(2020, 1, 2, 3, 4, 5), dt.datetime(2020, 1, 2), None, None, None, None, None, None, None, None]
