@@ -34,15 +34,19 @@ def dense_surrogate_key(
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     spread = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_spread")
     columns = df.columns
+    range_key = [*order_cols, F.col("_spread")]
+    with_spread = df.withColumn("_spread", spread)
+    # Without an explicit count, adaptive execution sizes the range partitions from the data.
+    partitioned = (
+        with_spread.repartitionByRange(num_partitions, *range_key)
+        if num_partitions is not None
+        else with_spread.repartitionByRange(*range_key)
+    )
     ranked = (
-        df.withColumn("_spread", spread)
-        .repartitionByRange(num_partitions, *order_cols, F.col("_spread"))
-        .sortWithinPartitions(*order_cols, F.col("_spread"))
+        partitioned.sortWithinPartitions(*range_key)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
         .checkpoint(eager=True)

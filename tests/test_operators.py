@@ -87,3 +87,13 @@ def test_top_k_with_ties_keeps_ties(spark):
     df = spark.createDataFrame([(n, v) for n, v in zip("abcdefg", [9, 8, 7, 6, 5, 5, None])], "n string, v long")
     got = sorted(r.n for r in top_k_with_ties(df, "v", 5, "rk").collect())
     assert got == ["a", "b", "c", "d", "e", "f"]
+
+
+def test_dense_surrogate_key_with_adaptive_partition_count(spark):
+    rng = random.Random(8)
+    keys = [3] * 300 + [rng.randint(0, 200) for _ in range(600)] + [None] * 50
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k long, payload long")
+    numbered = dense_surrogate_key(df, ["k"], "sk").collect()
+    assert sorted(r.sk for r in numbered) == list(range(1, len(keys) + 1))
+    expected = sorted(keys, key=lambda k: (k is not None, k if k is not None else 0))
+    assert [r.k for r in sorted(numbered, key=lambda r: r.sk)] == expected
