@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercantile.llm import language_id, mixing, quality_rules, toxicity
+from mercantile.llm import language_id, line_dedup, mixing, ngram_join, quality_rules, toxicity
 
 TOXIC_FROM = 0.7
 
@@ -51,3 +51,13 @@ def toxicity_job(spark: SparkSession, source: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     )
+
+
+def similar_documents_job(spark: SparkSession, source: str) -> DataFrame:
+    """Group of every document whose four-word runs agree with another's to 85% or more."""
+    return ngram_join.similar_documents(_documents(spark, source), size=4, percent=85)
+
+
+def line_dedup_job(spark: SparkSession, source: str) -> DataFrame:
+    """Every document without lines that repeat across the corpus, with the number of lines removed."""
+    return line_dedup.dedup_lines(_documents(spark, source)).select("doc_id", "n_lines", "n_removed", "text")
