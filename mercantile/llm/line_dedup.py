@@ -24,7 +24,7 @@ _LANES = 0x0001000100010001
 
 def normalised(line: Column) -> Column:
     """Words of a line in lower case, with single blanks for everything else."""
-    return F.btrim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+    return F.btrim(F.regexp_replace(F.lower(line), r"[\x00-\x2F\x3A-\x60\x7B-\xBF]+", " "))
 
 
 def _lines(docs: DataFrame, least_words: int) -> DataFrame:
@@ -38,21 +38,24 @@ def _lines(docs: DataFrame, least_words: int) -> DataFrame:
 
 
 def _simhashes(lines: DataFrame) -> DataFrame:
-    """(line, n, simhash) per distinct line.
+    """(line, simhash) per distinct line.
 
     A word's hash adds its bits to 64 counters, held four to a long so that sums of plain
-    numbers do the counting.  Occurrences of one line add equal counts, which changes no majority.
+    numbers do the counting, one occurrence of the line at a time.  Beyond 65,535 words counters
+    run into each other: equal lines still agree, only near ones may go unnoticed.
     """
-    word = lines.select("line", F.explode("words").alias("word")).select("line", F.xxhash64("word").alias("h"))
-    summed = word.groupBy("line").agg(
-        F.count("*").alias("n"), *(F.sum(F.shiftrightunsigned("h", s).bitwiseAND(_LANES)).alias(f"s{s}") for s in range(16))
+    at = ["line", "text_key", "line_no"]
+    word = lines.select(*at, F.explode("words").alias("word")).select(*at, F.xxhash64("word").alias("h"))
+    summed = word.groupBy(*at).agg(
+        F.count("*").alias("n"),
+        *(F.coalesce(F.try_sum(F.shiftrightunsigned("h", s).bitwiseAND(_LANES)), F.lit(0)).alias(f"s{s}") for s in range(16)),
     )
     bits = F.lit(0).cast("long")
     for s in range(16):
         for lane in range(4):
             count = F.shiftrightunsigned(f"s{s}", 16 * lane).bitwiseAND(0xFFFF)
             bits = bits.bitwiseOR(F.shiftleft((2 * count > F.col("n")).cast("long"), s + 16 * lane))
-    return summed.select("line", bits.alias("simhash"))
+    return summed.groupBy("line").agg(F.min(bits).alias("simhash"))
 
 
 def _block_pairs(simhash: Column) -> Column:

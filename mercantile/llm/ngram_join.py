@@ -8,7 +8,8 @@ Documents collapse twice before anything is paired: those with equal sets into o
 and classes with equal prefixes and size into one group.  Groups that share a prefix
 element are first compared with one representative per element.  What this links needs no
 further comparison; only classes that still lie in different components are paired with
-each other, and every link comes from comparing whole sets.
+each other.  Every link comes from comparing whole sets; parity sketches, which never exceed the
+true difference of two sets, spare most unlike pairs that comparison.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ _ID_BITS = 48
 _MASK = np.uint64((1 << _ID_BITS) - 1)
 _BUCKETS = 1 << 18
 _LEVELS = 16
+_SKETCH_LONGS = 64
 
 
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -62,8 +64,20 @@ def _frequency_levels(docs: DataFrame, size: int) -> np.ndarray:
     return np.clip(np.ceil(np.log2(np.maximum(counts, 1) / (1.3 * usual)) + 1), 0, _LEVELS - 1).astype(np.uint64)
 
 
+def _parity_sketches(n_rows: int, rows: np.ndarray, ids: np.ndarray) -> pa.Array:
+    """4096 bits per row, each the parity of the number of elements in its hash range; ``ids`` are sorted within rows."""
+    words = np.zeros(n_rows * _SKETCH_LONGS, np.uint64)
+    if len(ids):
+        at = rows * _SKETCH_LONGS + (ids >> np.uint64(_ID_BITS - 6)).astype(np.int64)
+        starts = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+        bits = np.left_shift(np.uint64(1), ids >> np.uint64(_ID_BITS - 12) & np.uint64(63))
+        words[at[starts]] = np.bitwise_xor.reduceat(bits, starts)
+    ends = np.arange(0, len(words) + 1, _SKETCH_LONGS, dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(words.view(np.int64)))
+
+
 def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: set size, class and group hashes, and the prefix of its set."""
+    """Per document: set size, class and group hashes, the prefix of its set and its parity sketch."""
     levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(docs, size))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
@@ -98,12 +112,13 @@ def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
                         pa.array(whole.view(np.int64)),
                         pa.array(group.view(np.int64)),
                         prefix,
+                        _parity_sketches(n_rows, rows, ids),
                     ],
-                    ["doc_id", "text_key", "n", "class", "group", "prefix"],
+                    ["doc_id", "text_key", "n", "class", "group", "prefix", "sketch"],
                 )
 
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    schema = f"doc_id {kind}, text_key bigint, n bigint, class bigint, group bigint, prefix array<bigint>"
+    schema = f"doc_id {kind}, text_key bigint, n bigint, class bigint, group bigint, prefix array<bigint>, sketch array<bigint>"
     return keyed.mapInArrow(build, schema)
 
 
@@ -126,10 +141,18 @@ def _whole_sets(docs: DataFrame, keys: DataFrame, size: int) -> DataFrame:
 def _verify(docs: DataFrame, pairs: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the class pairs (a, b) whose whole sets are similar enough."""
     one, two = (
-        classes.select(F.col("class").alias(x), F.col("n").alias(f"n_{x}"), F.col("text_key").alias(f"key_{x}")) for x in "ab"
+        classes.select(F.col("class").alias(x), F.col("n").alias(f"n_{x}"), F.col("text_key").alias(f"key_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+        for x in "ab"
+    )
+    apart = F.aggregate(
+        F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x
     )
     sized = materialize(
-        pairs.join(one, "a").join(two, "b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")),
+        pairs.join(one, "a")
+        .join(two, "b")
+        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        .where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+        .drop("sketch_a", "sketch_b"),
         "ngram-pairs",
     )
     keys = materialize(sized.select(F.col("key_a").alias("text_key")).union(sized.select("key_b")).distinct(), "ngram-keys")
@@ -156,7 +179,7 @@ def similar_documents(docs: DataFrame, *, size: int = 5, percent: int = 80) -> D
     docs = docs.select("doc_id", "text")
     prefixed = materialize(_prefixes(docs, size, percent), "ngram-prefixes")
     classes = materialize(
-        prefixed.where("n > 0").groupBy("class").agg(F.min("text_key").alias("text_key"), F.min("n").alias("n"), F.min("group").alias("group")),
+        prefixed.where("n > 0").groupBy("class").agg(F.min("text_key").alias("text_key"), F.min("n").alias("n"), F.min("group").alias("group"), F.first("sketch").alias("sketch")),
         "ngram-classes",
     )
     heads = classes.groupBy("group").agg(F.min("class").alias("head"), F.count("*").alias("members"))
@@ -176,7 +199,7 @@ def similar_documents(docs: DataFrame, *, size: int = 5, percent: int = 80) -> D
 
     found = connected_components(links).withColumnRenamed("node", "class")
     members = materialize(
-        classes.join(found, "class", "left").withColumn("component", F.coalesce("component", "class")), "ngram-members"
+        classes.drop("sketch").join(found, "class", "left").withColumn("component", F.coalesce("component", "class")), "ngram-members"
     )
     places = members.join(tokens.select("token", "group"), "group").select("token", "component", F.col("class").alias("item"), "n")
     alone = members.select(F.xxhash64("group", F.lit("group")), "component", "class", "n")
