@@ -20,34 +20,42 @@ from mercantile.llm.storage import materialize
 MOST_BITS_APART = 3
 _BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
 _LANES = 0x0001000100010001
+_BITMAP_LONGS = 1 << 18
 
 
-def normalised(line: Column) -> Column:
-    """Words of a line in lower case, with single blanks for everything else."""
-    return F.btrim(F.regexp_replace(F.lower(line), r"[\x00-\x2F\x3A-\x60\x7B-\xBF]+", " "))
+#: Shorter words are so common that their bits would make all lines of a language look alike.
+LEAST_LETTERS = 4
+_PUNCTUATION = r"[\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\xBF\u2010-\u205E]+"
+
+
+def _words(line: Column) -> Column:
+    """Words of a line in lower case, without punctuation."""
+    return F.split(F.btrim(F.lower(F.regexp_replace(line, _PUNCTUATION, ""))), " ")
 
 
 def _lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """Every line of at least ``least_words`` words: document, line number, key and normalised words."""
+    """Every line of at least ``least_words`` words: document, line number, key and words."""
     found = docs.select(
         "doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line")
     )
-    plain = found.select("doc_id", "text_key", "line_no", normalised(F.col("line")).alias("plain"))
-    words = F.split("plain", " ")
-    return plain.where(F.size(words) >= least_words).select("doc_id", "text_key", "line_no", F.xxhash64("plain").alias("line"), words.alias("words"))
+    split = found.select("doc_id", "text_key", "line_no", _words(F.col("line")).alias("words"))
+    return split.where(F.size("words") >= least_words).select("doc_id", "text_key", "line_no", F.xxhash64("words").alias("line"), "words")
 
 
 def _simhashes(lines: DataFrame) -> DataFrame:
-    """(line, simhash) per distinct line.
+    """(doc_id, text_key, line_no, line, simhash) per line; NULL for lines without a longer word.
 
     A word's hash adds its bits to 64 counters, held four to a long so that sums of plain
-    numbers do the counting, one occurrence of the line at a time.  Beyond 65,535 words counters
-    run into each other: equal lines still agree, only near ones may go unnoticed.
+    numbers do the counting.  Beyond 65,535 words counters run into each other: equal lines
+    still agree, only near ones may go unnoticed.
     """
-    at = ["line", "text_key", "line_no"]
-    word = lines.select(*at, F.explode("words").alias("word")).select(*at, F.xxhash64("word").alias("h"))
+    at = ["doc_id", "text_key", "line_no", "line"]
+    long_word = F.octet_length("word") >= LEAST_LETTERS
+    word = lines.select(*at, F.explode("words").alias("word")).select(
+        *at, F.when(long_word, F.xxhash64("word")).otherwise(F.lit(0)).alias("h"), long_word.cast("int").alias("counts")
+    )
     summed = word.groupBy(*at).agg(
-        F.count("*").alias("n"),
+        F.sum("counts").alias("n"),
         *(F.coalesce(F.try_sum(F.shiftrightunsigned("h", s).bitwiseAND(_LANES)), F.lit(0)).alias(f"s{s}") for s in range(16)),
     )
     bits = F.lit(0).cast("long")
@@ -55,7 +63,7 @@ def _simhashes(lines: DataFrame) -> DataFrame:
         for lane in range(4):
             count = F.shiftrightunsigned(f"s{s}", 16 * lane).bitwiseAND(0xFFFF)
             bits = bits.bitwiseOR(F.shiftleft((2 * count > F.col("n")).cast("long"), s + 16 * lane))
-    return summed.groupBy("line").agg(F.min(bits).alias("simhash"))
+    return summed.select(*at, F.when(F.col("n") > 0, bits).alias("simhash"))
 
 
 def _block_pairs(simhash: Column) -> Column:
@@ -72,20 +80,38 @@ def _as_characters(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(one, "")), "UTF-16BE")
 
 
-def _verify(pairs: DataFrame, hashes: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+def _may_hold(keys: DataFrame) -> Column:
+    """Whether a text's key may be in the single column of ``keys``: a bitmap of 2 MB that never turns away a key.
+
+    It fills up with very many keys and then lets more texts pass; an exact join follows.
+    """
+    bit = F.pmod(F.xxhash64("text_key"), F.lit(_BITMAP_LONGS * 64))
+    one_bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit.bitwiseAND(63).cast("int"))
+    words = keys.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(one_bit).alias("bits"))
+    dense = keys.sparkSession.range(_BITMAP_LONGS).join(words, F.col("id") == F.col("at"), "left").select("id", F.coalesce("bits", F.lit(0)).alias("bits"))
+    table = materialize(dense.agg(F.array_sort(F.collect_list(F.struct("id", "bits")))["bits"].alias("bitmap")), "line-bitmap")
+    return F.get(table.scalar(), F.shiftright(bit, 6).cast("int")).bitwiseAND(one_bit) != 0
+
+
+def _verify(docs: DataFrame, pairs: DataFrame, hashes: DataFrame, percent: int, least_words: int) -> DataFrame:
     """Pairs (a, b) with close SimHashes and an edit similarity of at least ``percent``."""
-    one, two = (hashes.toDF(x, f"hash_{x}") for x in "ab")
+    one, two = (hashes.toDF(x, f"hash_{x}", f"text_{x}") for x in "ab")
     near = materialize(
-        pairs.join(one, "a").join(two, "b").where(F.bit_count(F.col("hash_a").bitwiseXOR(F.col("hash_b"))) <= MOST_BITS_APART).select("a", "b"),
+        pairs.join(one, "a").join(two, "b").where(F.bit_count(F.col("hash_a").bitwiseXOR(F.col("hash_b"))) <= MOST_BITS_APART).drop("hash_a", "hash_b"),
         "line-pairs",
     )
-    wanted = near.select(F.col("a").alias("line")).union(near.select("b")).distinct()
+    wanted = materialize(near.select(F.col("a").alias("line"), F.col("text_a").alias("text_key")).union(near.select("b", "text_b")).distinct(), "line-wanted")
+    holders = docs.withColumn("text_key", F.xxhash64("text")).where(_may_hold(wanted.select("text_key"))).select("doc_id", "text")
     texts = materialize(
-        lines.join(wanted, "line", "left_semi").select("line", _as_characters(F.col("words")).alias("text")).dropDuplicates(["line"]), "line-texts"
+        _lines(holders, least_words)
+        .join(wanted, ["line", "text_key"], "left_semi")
+        .select("line", _as_characters(F.col("words")).alias("text"))
+        .dropDuplicates(["line"]),
+        "line-texts",
     )
-    both = near.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    longest = F.greatest(F.length("text_a"), F.length("text_b"))
-    return materialize(both.where(100 * F.levenshtein("text_a", "text_b") <= (100 - percent) * longest).select("a", "b"), "line-links")
+    both = near.join(texts.toDF("a", "words_a"), "a").join(texts.toDF("b", "words_b"), "b")
+    longest = F.greatest(F.length("words_a"), F.length("words_b"))
+    return materialize(both.where(100 * F.levenshtein("words_a", "words_b") <= (100 - percent) * longest).select("a", "b"), "line-links")
 
 
 def repeated_lines(docs: DataFrame, *, percent: int = 80, least_words: int = 5) -> DataFrame:
@@ -95,23 +121,26 @@ def repeated_lines(docs: DataFrame, *, percent: int = 80, least_words: int = 5)
     are never removed.  Rows of equal doc_id and text are one document delivered twice and are treated
     alike.  NULL ids come first in the order that picks the occurrence to keep.
     """
-    lines = _lines(docs.select("doc_id", "text"), least_words)
-    hashes = materialize(_simhashes(lines), "line-hashes")
+    docs = docs.select("doc_id", "text")
+    lines = materialize(_simhashes(_lines(docs, least_words)), "lines")
+    hashes = materialize(
+        lines.where("simhash is not null").groupBy("line").agg(F.min("simhash").alias("simhash"), F.min("text_key").alias("text_key")), "line-hashes"
+    )
     placed = hashes.select("line", F.explode(_block_pairs(F.col("simhash"))).alias("token"))
     met = placed.groupBy("token").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first < last")
     tokens = materialize(placed.join(met.drop("last"), "token"), "line-tokens")
     stars = tokens.where("line != first").select(F.col("first").alias("a"), F.col("line").alias("b")).distinct()
-    links = _verify(stars, hashes, lines, percent)
+    links = _verify(docs, stars, hashes, percent, least_words)
 
     found = connected_components(links).withColumnRenamed("node", "line")
     places = tokens.join(found, "line", "left").select(
         "token", F.coalesce("component", "line").alias("component"), F.col("line").alias("item"), F.lit(1).alias("n")
     )
-    links = links.union(_verify(open_pairs(places, percent), hashes, lines, percent))
+    links = links.union(_verify(docs, open_pairs(places, percent), hashes, percent, least_words))
     groups = connected_components(links).withColumnRenamed("node", "line")
 
     seen = materialize(
-        lines.drop("words").distinct().join(groups, "line", "left").select(
+        lines.join(groups, "line", "left").select(
             F.coalesce("component", "line").alias("group"), F.struct("doc_id", "text_key", "line_no").alias("at")
         ),
         "line-places",
