@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercantile.llm import language_id, line_dedup, mixing, ngram_join, quality_rules, toxicity
+from mercantile.llm import decontaminate, language_id, line_dedup, mixing, ngram_join, quality_rules, toxicity
 
 TOXIC_FROM = 0.7
 
@@ -61,3 +61,8 @@ def similar_documents_job(spark: SparkSession, source: str) -> DataFrame:
 def line_dedup_job(spark: SparkSession, source: str) -> DataFrame:
     """Every document without lines that repeat across the corpus, with the number of lines removed."""
     return line_dedup.dedup_lines(_documents(spark, source)).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def decontamination_job(spark: SparkSession, source: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the item and how alike the two are."""
+    return decontaminate.contaminated(_documents(spark, source), spark.read.parquet(f"{source}/benchmark.parquet"))
