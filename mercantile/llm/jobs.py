@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercantile.llm import decontaminate, language_id, line_dedup, mixing, ngram_join, quality_rules, toxicity
+from mercantile.llm import decontaminate, language_id, line_dedup, mixing, ngram_join, quality_rules, substring_dedup, toxicity, warc
+from mercantile.llm.storage import new_folder
 
 TOXIC_FROM = 0.7
 
@@ -66,3 +67,19 @@ def line_dedup_job(spark: SparkSession, source: str) -> DataFrame:
 def decontamination_job(spark: SparkSession, source: str) -> DataFrame:
     """Every document that holds a benchmark passage, with the item and how alike the two are."""
     return decontaminate.contaminated(_documents(spark, source), spark.read.parquet(f"{source}/benchmark.parquet"))
+
+
+def substring_dedup_job(spark: SparkSession, source: str) -> DataFrame:
+    """Bytes of every document that repeat elsewhere in strings of 400, and a digest of what remains."""
+    found = substring_dedup.remove_repeats(_documents(spark, source), length=400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def warc_job(spark: SparkSession, source: str) -> DataFrame:
+    """Every page as its record reads after a round trip through WARC archives."""
+    pages = spark.read.parquet(f"{source}/pages.parquet")
+    folder = new_folder(spark, "warc")
+    warc.write_archives(pages, folder)
+    kind = pages.schema["page_id"].dataType
+    found = warc.read_archives(spark, folder)
+    return found.withColumns({c: F.col(c).cast(kind) for c in ("page_id", "refers_to")})
