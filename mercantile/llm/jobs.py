@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercantile.llm import decontaminate, language_id, line_dedup, mixing, ngram_join, quality_rules, substring_dedup, toxicity, warc
+from mercantile.llm import decontaminate, language_id, line_dedup, mixing, ngram_join, pii, quality_rules, substring_dedup, toxicity, warc
 from mercantile.llm.storage import new_folder
 
 TOXIC_FROM = 0.7
@@ -83,3 +83,18 @@ def warc_job(spark: SparkSession, source: str) -> DataFrame:
     kind = pages.schema["page_id"].dataType
     found = warc.read_archives(spark, folder)
     return found.withColumns({c: F.col(c).cast(kind) for c in ("page_id", "refers_to")})
+
+
+def personal_data_job(spark: SparkSession, source: str) -> DataFrame:
+    """Personal data and secrets in every document: counts by kind and the spans as kind:start:end."""
+    found = pii.find_personal_data(_documents(spark, source))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in pii.KINDS]
+    base = F.filter("spans", lambda s: s["kind"] != "secret")
+    return found.select("doc_id", *counts[:4], F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), counts[4])
