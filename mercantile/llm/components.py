@@ -39,6 +39,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
 
 
+def star_pairs(places: DataFrame) -> DataFrame:
+    """Pair every item with one representative per token: distinct (a, b) from (token, item).
+
+    The representative is the item whose tokens are the most common ones.  Among near copies that is
+    the text the others derive from, which is closer to each of them than they are to each other.
+    """
+    counts = places.groupBy("token").agg(F.count("*").alias("n"))
+    score = places.join(counts, "token").groupBy("item").agg(F.sum("n").alias("score"))
+    leader = places.join(score, "item").groupBy("token").agg(F.max_by("item", F.struct("score", "item")).alias("a"))
+    return places.join(leader, "token").where("a != item").select("a", F.col("item").alias("b")).distinct()
+
+
 def open_pairs(places: DataFrame, percent: int) -> DataFrame:
     """Pairs of items that share a token but not yet a component, with sizes within ``percent`` of each other.
 

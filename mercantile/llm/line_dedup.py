@@ -14,7 +14,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercantile.llm.components import connected_components, open_pairs
+from mercantile.llm.components import connected_components, open_pairs, star_pairs
 from mercantile.llm.storage import materialize
 
 MOST_BITS_APART = 3
@@ -128,9 +128,8 @@ def repeated_lines(docs: DataFrame, *, percent: int = 80, least_words: int = 5)
     )
     placed = hashes.select("line", F.explode(_block_pairs(F.col("simhash"))).alias("token"))
     met = placed.groupBy("token").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first < last")
-    tokens = materialize(placed.join(met.drop("last"), "token"), "line-tokens")
-    stars = tokens.where("line != first").select(F.col("first").alias("a"), F.col("line").alias("b")).distinct()
-    links = _verify(docs, stars, hashes, percent, least_words)
+    tokens = materialize(placed.join(met.select("token"), "token"), "line-tokens")
+    links = _verify(docs, star_pairs(tokens.select("token", F.col("line").alias("item"))), hashes, percent, least_words)
 
     found = connected_components(links).withColumnRenamed("node", "line")
     places = tokens.join(found, "line", "left").select(

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercantile.llm.components import connected_components, open_pairs
+from mercantile.llm.components import connected_components, open_pairs, star_pairs
 from mercantile.llm.key_filter import build_filter, passes
 from mercantile.llm.storage import materialize
 from mercantile.llm.text_arrays import mix, slices, word_hashes, word_shingles
@@ -188,20 +188,21 @@ def similar_documents(docs: DataFrame, *, size: int = 5, percent: int = 80) -> D
     )
     least = F.expr("min(group) over (partition by token)")
     most = F.expr("max(group) over (partition by token)")
-    tokens = materialize(spread.select("token", "group", least.alias("first"), most.alias("last")).where("first < last").drop("last"), "ngram-tokens")
-
-    stars = tokens.where("group != first").select("first", "group").distinct()
-    stars = stars.join(heads.select(F.col("group").alias("first"), F.col("head").alias("a")), "first").join(
-        heads.select("group", F.col("head").alias("b")), "group"
+    tokens = materialize(
+        spread.select("token", "group", least.alias("first"), most.alias("last")).where("first < last").select("token", "group"), "ngram-tokens"
     )
+
+    leaders = heads.select("group", F.col("head"))
+    stars = star_pairs(tokens.select("token", F.col("group").alias("item")))
+    stars = stars.join(leaders.toDF("a", "head_a"), "a").join(leaders.toDF("b", "head_b"), "b").select(F.col("head_a").alias("a"), F.col("head_b").alias("b"))
     inside = classes.join(heads.where("members > 1"), "group").where("class != head").select(F.col("head").alias("a"), F.col("class").alias("b"))
-    links = _verify(docs, stars.select("a", "b").union(inside), classes, size, percent)
+    links = _verify(docs, stars.union(inside), classes, size, percent)
 
     found = connected_components(links).withColumnRenamed("node", "class")
     members = materialize(
         classes.drop("sketch").join(found, "class", "left").withColumn("component", F.coalesce("component", "class")), "ngram-members"
     )
-    places = members.join(tokens.select("token", "group"), "group").select("token", "component", F.col("class").alias("item"), "n")
+    places = members.join(tokens, "group").select("token", "component", F.col("class").alias("item"), "n")
     alone = members.select(F.xxhash64("group", F.lit("group")), "component", "class", "n")
     more = _verify(docs, open_pairs(places.union(alone), percent), classes, size, percent)
     joined = connected_components(links.union(more)).withColumnRenamed("node", "class")
