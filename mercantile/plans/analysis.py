@@ -430,9 +430,21 @@ def customer_repeat_purchase_interval(f: DataFrame) -> DataFrame:
 
 
 def customer_retention_curve(f: DataFrame, horizon: int = 12) -> DataFrame:
-    """Share of each monthly acquisition cohort buying again 1..``horizon`` months after its first month."""
-    cells = customer_cohorts_monthly(f).where(F.col("months_since").between(1, horizon))
-    return cells.select(
+    """Share of each monthly acquisition cohort buying again 1..``horizon`` months after its first month.
+
+    Months up to the last one observed in which nobody returned count as 0.
+    """
+    cells = customer_cohorts_monthly(f)
+    last = F.max(F.add_months("cohort_month", F.col("months_since"))).over(Window.partitionBy())
+    observed = F.least(F.lit(horizon), F.months_between(last, "cohort_month").cast("int"))
+    months = (
+        cells.withColumn("observed", observed)
+        .where((F.col("months_since") == 0) & (F.col("observed") >= 1))
+        .select("cohort_month", "cohort_size", F.explode(F.sequence(F.lit(1), F.col("observed"))).alias("months_since"))
+    )
+    return months.join(cells.drop("cohort_size"), ["cohort_month", "months_since"], "left").withColumn(
+        "active_customers", F.coalesce("active_customers", F.lit(0).cast("long"))
+    ).select(
         "cohort_month",
         "months_since",
         "active_customers",

@@ -2,7 +2,7 @@
 WITH b AS (
     SELECT DISTINCT sls_ord_num AS basket, sls_prd_key AS item FROM crm_sales_details
     WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL
-), total AS (SELECT count(DISTINCT basket) AS n FROM b),
+), total AS (SELECT count(DISTINCT sls_ord_num) AS n FROM crm_sales_details),
 sets AS (
     SELECT [item] AS item_set, 1 AS set_size, count(*) AS orders FROM b GROUP BY item
     UNION ALL

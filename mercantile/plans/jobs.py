@@ -10,6 +10,7 @@ per session (see ``warehouse_snapshot``).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,10 +25,13 @@ from mercantile.functions.cleaning import ntz_literal
 from mercantile.operators.quality import check_key
 from mercantile.plans.gold import GoldTables, build_gold
 from mercantile.plans.warehouse import (
+    DEFAULT_AS_OF,
+    DEFAULT_LOAD_TS,
     default_store,
     refresh_silver,
     refresh_warehouse,
     silver_snapshot,
+    source_fingerprint,
     warehouse_snapshot,
 )
 from mercantile.sources.extracts import LAYOUT_BY_TABLE, parse_extract
@@ -54,11 +58,11 @@ def _publish_silver(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
 
 
 def silver_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    stored = _publish_silver(spark, "crm_cust_info", S.silver_customers(load_bronze(spark, source_dir).crm_cust_info))
-    repeated = check_key(stored, "cst_id").count()
+    cleaned = S.silver_customers(load_bronze(spark, source_dir).crm_cust_info)
+    repeated = check_key(cleaned, "cst_id").count()
     if repeated:
         raise RuntimeError(f"silver customers hold {repeated} repeated or NULL ids")
-    return stored
+    return _publish_silver(spark, "crm_cust_info", cleaned)
 
 
 def silver_products_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,7 +105,9 @@ def silver_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_full_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild silver and gold from one snapshot and commit all nine tables together."""
-    _, written = refresh_warehouse(default_store(spark), load_bronze(spark, source_dir))
+    bronze = load_bronze(spark, source_dir)
+    tag = source_fingerprint(bronze, DEFAULT_AS_OF, DEFAULT_LOAD_TS)
+    _, written = refresh_warehouse(default_store(spark), bronze, tag=tag)
     return spark.createDataFrame([(w.layer, w.table_name, w.row_count) for w in written], _LAYER_COUNTS)
 
 
@@ -411,7 +417,8 @@ def _delta_store(spark: SparkSession, source_dir: str):
 
 
 def _slug(path: str) -> str:
-    return "".join(ch if ch.isalnum() else "_" for ch in path.rstrip("/"))[-80:]
+    """A folder name for a source path; different paths get different names."""
+    return hashlib.sha256(path.rstrip("/").encode()).hexdigest()[:32]
 
 
 def bronze_load_extracts_job(spark: SparkSession, source_dir: str) -> DataFrame:

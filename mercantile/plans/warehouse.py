@@ -119,16 +119,17 @@ def refresh_warehouse(
 
 
 def source_fingerprint(bronze: BronzeTables, as_of: dt.date, load_ts: dt.datetime) -> str:
-    """A digest of the raw tables' file names and the build parameters.
+    """A digest of the raw tables' files and the build parameters.
 
-    Rewritten sources get new file names (Spark never reuses them), so a
-    different fingerprint means different inputs.
+    Files count with path, length and modification time, so a file rewritten
+    in place makes a different fingerprint.  Their contents are not read.
     """
     digest = hashlib.sha256()
-    for name, table in sorted(bronze.as_dict().items()):
-        digest.update(name.encode())
-        for path in sorted(table.inputFiles()):
-            digest.update(path.encode())
+    paths = [path for table in bronze.as_dict().values() for path in table.inputFiles()]
+    if paths:
+        spark = next(iter(bronze.as_dict().values())).sparkSession
+        files = spark.read.format("binaryFile").load(paths).select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+        digest.update(repr(tuple(files.agg(F.count("*"), F.bit_xor("file")).first())).encode())
     digest.update(as_of.isoformat().encode())
     digest.update(load_ts.isoformat().encode())
     return digest.hexdigest()[:24]
@@ -167,12 +168,12 @@ _SNAPSHOT_LOCK = threading.Lock()
 
 
 def _snapshot(spark: SparkSession, source_dir: str, as_of: dt.date, load_ts: dt.datetime):
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), as_of, load_ts)
+    bronze = load_bronze(spark, source_dir)
+    tag = source_fingerprint(bronze, as_of, load_ts)
+    key = (spark.sparkContext.applicationId, tag)
     with _SNAPSHOT_LOCK:
         if key not in _SNAPSHOTS:
             store = default_store(spark)
-            bronze = load_bronze(spark, source_dir)
-            tag = source_fingerprint(bronze, as_of, load_ts)
             written = find_run(store, tag)
             if written is None:
                 _, written = refresh_warehouse(store, bronze, as_of, load_ts, tag=tag)

@@ -43,4 +43,6 @@ def warehouse_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(WAREHOUSE_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/mercantile-warehouse"
+    # The configured folder itself, not the session's own folder below it: a later session must find the tables.
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return root.rstrip("/") + "/mercantile-warehouse"

@@ -18,9 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+INTEGER_PATTERN = r"\A-?[0-9]+\z"
+DATE_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?\z"
 
 
 @dataclass(frozen=True)

@@ -29,7 +29,7 @@ _DAILY = schema("order_date DATE, total_sales BIGINT, total_quantity BIGINT, lin
 _ORDERS = schema("order_date DATE, order_count BIGINT")
 
 
-def line_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, path: str, files_per_trigger: int = 1000) -> DataFrame:
     """The raw delta lines at ``path`` (a Parquet folder or glob) as a stream."""
     return (
         spark.readStream.schema(EXTRACT_LINES)

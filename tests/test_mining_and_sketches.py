@@ -133,8 +133,9 @@ def test_rfm_clusters_cover_every_buyer(spark, data_dir):
     clusters = M.customer_rfm_clusters(gold.fact_sales, k=3)
     buyers = gold.fact_sales.where(F.col("customer_key").isNotNull()).select("customer_key").distinct().count()
     assert clusters.count() == buyers
-    assert {r.cluster for r in clusters.select("cluster").distinct().collect()} <= {0, 1, 2}
-    means = clusters.groupBy("cluster").agg(F.avg("monetary").alias("m")).orderBy("cluster").collect()
+    assert {r.cluster for r in clusters.select("cluster").distinct().collect()} <= {-1, 0, 1, 2}
+    assert clusters.where("(cluster = -1) != (recency_days is null)").isEmpty()
+    means = clusters.where("cluster >= 0").groupBy("cluster").agg(F.avg("monetary").alias("m")).orderBy("cluster").collect()
     assert [r.m for r in means] == sorted(r.m for r in means)
 
 

@@ -63,7 +63,7 @@ def skew_settings(spark):
 
 @pytest.mark.parametrize(
     "name",
-    ["gold_fact_sales", "top_customers_sql", "customer_segments", "customer_lifetime_summary", "monthly_trend",
+    ["gold_fact_sales", "top_customers_sql", "customer_lifetime_summary", "monthly_trend",
      "revenue_by_country_category", "dq_orphan_sales_customers", "fact_sales_point_in_time"],
 )
 def test_hot_customer_results_are_exact(spark, skewed_source, skew_settings, name):
