@@ -34,7 +34,7 @@ from mercantile.llm.text_arrays import slices
 LOOKALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "(": "c",
-}
+}
 SEPARATORS = ".-_*~'"
 
 #: Character classes of the language model: a-z, other letters folded into the rest, and the word border.
