@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mercantile.llm.storage import materialize
 from mercantile.llm.text_arrays import mix, slices
 
 NGRAM = 4
@@ -85,7 +86,7 @@ def train(docs: DataFrame) -> tuple[list[str], np.ndarray]:
 
     What reaches the driver is bounded: up to ``1 / LEAST_SHARE`` n-grams for each of at most 64 languages.
     """
-    counts = count_ngrams(docs)
+    counts = materialize(count_ngrams(docs), "language-ngrams")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     shares = counts.join(totals, "lang").select("lang", "ngram", "total", (F.col("n") / F.col("total")).alias("share")).where(F.col("share") >= LEAST_SHARE)
     best = shares.groupBy("ngram").agg(F.max("share").alias("best"))
