@@ -22,7 +22,7 @@ def test_customer_segments(spark):
         ("1", 1, 10, "2018-01-05", 3000), ("2", 1, 10, "2019-03-05", 3000),  # 14 months, 6000: VIP
         ("3", 1, 11, "2018-01-05", 10), ("4", 1, 11, "2019-03-05", 20),  # 14 months, 30: Regular
         ("5", 1, 12, "2019-03-05", 9000), ("6", 1, 13, "2019-03-05", 1),  # first month: New
-    ])
+    ])
     found = {r.customer_segment: r.total_customers for r in analysis.customer_segments(fact).collect()}
     assert found == {"VIP": 1, "Regular": 1, "New": 2}
 
