@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercantile.llm.storage import materialize
@@ -51,29 +54,51 @@ def star_pairs(places: DataFrame) -> DataFrame:
     return places.join(leader, "token").where("a != item").select("a", F.col("item").alias("b")).distinct()
 
 
-def open_pairs(places: DataFrame, percent: int) -> DataFrame:
-    """Pairs of items that share a token but not yet a component, with sizes within ``percent`` of each other.
+def _apart(a: list[Column], b: list[Column]) -> Column:
+    """Number of bits set in ``a`` and clear in ``b``."""
+    return reduce(Column.__add__, (F.bit_count(x.bitwiseAND(F.bitwise_not(y))) for x, y in zip(a, b, strict=True)))
+
 
-    ``places`` has token, component, item and n, the item's size.  Components meet first, each with
-    the range of its sizes, and only those that could hold a link are expanded into their items, so
-    a large group that is already connected costs one row per token.  Returns distinct (a, b).
+def open_pairs(places: DataFrame, percent: int, most_apart: Callable[[Column, Column], Column]) -> DataFrame:
+    """Pairs of items that share a token but not yet a component, and that may be alike.
+
+    ``places`` has token, component, item, n (the item's size) and its bit sketch in columns bits_0,
+    bits_1 and so on.  Sizes must be within ``percent`` of each other, and at most ``most_apart(n_a, n_b)``
+    bits may differ.  Components meet first, each with the range of its sizes and the bits that all its
+    items at the token have in common; those bits bound the difference of any two items from below.  Only
+    components that could hold a link are expanded into their items, the smaller one first, and the join with the
+    larger one compares sketches itself, so no unlike pair becomes a row.  Returns distinct (a, b).
     """
-    met = places.groupBy("token", "component").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    bits = [c for c in places.columns if c.startswith("bits_")]
+    met = places.groupBy("token", "component").agg(
+        F.count("*").alias("items"),
+        F.min("n").alias("low"),
+        F.max("n").alias("high"),
+        *(F.bit_and(c).alias(f"all_{c}") for c in bits),
+        *(F.bit_or(c).alias(f"any_{c}") for c in bits),
+    )
     several = met.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("token")
     met = materialize(met.join(several, "token"), "open-components")
-    one, two = (met.select("token", *(F.col(c).alias(f"{c}_{x}") for c in ("component", "low", "high"))) for x in "ab")
+
+    one, two = (met.select("token", *(F.col(c).alias(f"{c}_{x}") for c in met.columns if c != "token")) for x in "ab")
+    (all_a, any_a), (all_b, any_b) = (([F.col(f"{kind}_{c}_{x}") for c in bits] for kind in ("all", "any")) for x in "ab")
     fits = (
-        (F.col("component_a") < F.col("component_b"))
+        (F.struct("items_a", "component_a") < F.struct("items_b", "component_b"))
         & (100 * F.col("high_a") >= percent * F.col("low_b"))
         & (100 * F.col("high_b") >= percent * F.col("low_a"))
+        & (_apart(all_a, any_b) + _apart(all_b, any_a) <= most_apart(F.col("high_a"), F.col("high_b")))
     )
     near = one.join(two, "token").where(fits).select("token", "component_a", "component_b")
-    x, y = (places.select("token", *(F.col(c).alias(f"{c}_{s}") for c in ("component", "item", "n"))) for s in "ab")
-    alike = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+
+    x, y = (places.select("token", *(F.col(c).alias(f"{c}_{s}") for c in places.columns if c != "token")) for s in "ab")
+    bits_a, bits_b = ([F.col(f"{c}_{s}") for c in bits] for s in "ab")
+    alike = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")) & (
+        _apart(bits_a, bits_b) + _apart(bits_b, bits_a) <= most_apart(F.col("n_a"), F.col("n_b"))
+    )
     return (
         near.join(x, ["token", "component_a"])
         .join(y, ["token", "component_b"])
         .where(alike)
-        .select(F.col("item_a").alias("a"), F.col("item_b").alias("b"))
+        .select(F.least("item_a", "item_b").alias("a"), F.greatest("item_a", "item_b").alias("b"))
         .distinct()
     )

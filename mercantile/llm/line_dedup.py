@@ -43,7 +43,7 @@ def _lines(docs: DataFrame, least_words: int) -> DataFrame:
 
 
 def _simhashes(lines: DataFrame) -> DataFrame:
-    """(doc_id, text_key, line_no, line, simhash) per line; NULL for lines without a longer word.
+    """(doc_id, text_key, line_no, line, words, simhash) per line; NULL for lines without a longer word.
 
     A word's hash adds its bits to 64 counters, held four to a long so that sums of plain
     numbers do the counting.  Beyond 65,535 words counters run into each other: equal lines
@@ -55,6 +55,7 @@ def _simhashes(lines: DataFrame) -> DataFrame:
         *at, F.when(long_word, F.xxhash64("word")).otherwise(F.lit(0)).alias("h"), long_word.cast("int").alias("counts")
     )
     summed = word.groupBy(*at).agg(
+        F.count("*").alias("words"),
         F.sum("counts").alias("n"),
         *(F.coalesce(F.try_sum(F.shiftrightunsigned("h", s).bitwiseAND(_LANES)), F.lit(0)).alias(f"s{s}") for s in range(16)),
     )
@@ -63,7 +64,7 @@ def _simhashes(lines: DataFrame) -> DataFrame:
         for lane in range(4):
             count = F.shiftrightunsigned(f"s{s}", 16 * lane).bitwiseAND(0xFFFF)
             bits = bits.bitwiseOR(F.shiftleft((2 * count > F.col("n")).cast("long"), s + 16 * lane))
-    return summed.select(*at, F.when(F.col("n") > 0, bits).alias("simhash"))
+    return summed.select(*at, "words", F.when(F.col("n") > 0, bits).alias("simhash"))
 
 
 def _block_pairs(simhash: Column) -> Column:
@@ -80,6 +81,12 @@ def _as_characters(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(one, "")), "UTF-16BE")
 
 
+def _word_pairs(words: Column) -> Column:
+    """Hashes of all two neighbouring words."""
+    n = F.size(words) - 1
+    return F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), lambda x, y: F.xxhash64(x, y))
+
+
 def _may_hold(keys: DataFrame) -> Column:
     """Whether a text's key may be in the single column of ``keys``: a bitmap of 2 MB that never turns away a key.
 
@@ -95,9 +102,13 @@ def _may_hold(keys: DataFrame) -> Column:
 
 def _verify(docs: DataFrame, pairs: DataFrame, hashes: DataFrame, percent: int, least_words: int) -> DataFrame:
     """Pairs (a, b) with close SimHashes and an edit similarity of at least ``percent``."""
-    one, two = (hashes.toDF(x, f"hash_{x}", f"text_{x}") for x in "ab")
+    one, two = (hashes.toDF(x, f"hash_{x}", f"text_{x}", f"n_{x}") for x in "ab")
     near = materialize(
-        pairs.join(one, "a").join(two, "b").where(F.bit_count(F.col("hash_a").bitwiseXOR(F.col("hash_b"))) <= MOST_BITS_APART).drop("hash_a", "hash_b"),
+        pairs.join(one, "a")
+        .join(two, "b")
+        .where(F.bit_count(F.col("hash_a").bitwiseXOR(F.col("hash_b"))) <= MOST_BITS_APART)
+        .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        .drop("hash_a", "hash_b"),
         "line-pairs",
     )
     wanted = materialize(near.select(F.col("a").alias("line"), F.col("text_a").alias("text_key")).union(near.select("b", "text_b")).distinct(), "line-wanted")
@@ -105,13 +116,16 @@ def _verify(docs: DataFrame, pairs: DataFrame, hashes: DataFrame, percent: int,
     texts = materialize(
         _lines(holders, least_words)
         .join(wanted, ["line", "text_key"], "left_semi")
-        .select("line", _as_characters(F.col("words")).alias("text"))
+        .select("line", _as_characters(F.col("words")).alias("words"), _word_pairs(F.col("words")).alias("pairs"))
         .dropDuplicates(["line"]),
         "line-texts",
     )
-    both = near.join(texts.toDF("a", "words_a"), "a").join(texts.toDF("b", "words_b"), "b")
-    longest = F.greatest(F.length("words_a"), F.length("words_b"))
-    return materialize(both.where(100 * F.levenshtein("words_a", "words_b") <= (100 - percent) * longest).select("a", "b"), "line-links")
+    both = near.join(texts.toDF("a", "words_a", "pairs_a"), "a").join(texts.toDF("b", "words_b", "pairs_b"), "b")
+    most_edits = F.floor((100 - percent) * F.greatest("n_a", "n_b") / 100).cast("int")
+    edits = F.call_function("levenshtein", "words_a", "words_b", most_edits)  # -1 beyond the limit
+    # An edit breaks at most two pairs of neighbouring words, which is cheaper to test.
+    may_be_near = F.size(F.array_except("pairs_a", "pairs_b")) <= 2 * most_edits
+    return materialize(both.where(F.when(may_be_near, edits >= 0).otherwise(False)).select("a", "b"), "line-links")
 
 
 def repeated_lines(docs: DataFrame, *, percent: int = 80, least_words: int = 5) -> DataFrame:
@@ -124,18 +138,19 @@ def repeated_lines(docs: DataFrame, *, percent: int = 80, least_words: int = 5)
     docs = docs.select("doc_id", "text")
     lines = materialize(_simhashes(_lines(docs, least_words)), "lines")
     hashes = materialize(
-        lines.where("simhash is not null").groupBy("line").agg(F.min("simhash").alias("simhash"), F.min("text_key").alias("text_key")), "line-hashes"
+        lines.where("simhash is not null").groupBy("line").agg(F.min("simhash").alias("simhash"), F.min("text_key").alias("text_key"), F.min("words").alias("n")), "line-hashes"
     )
-    placed = hashes.select("line", F.explode(_block_pairs(F.col("simhash"))).alias("token"))
+    placed = hashes.select("line", "simhash", "n", F.explode(_block_pairs(F.col("simhash"))).alias("token"))
     met = placed.groupBy("token").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first < last")
     tokens = materialize(placed.join(met.select("token"), "token"), "line-tokens")
     links = _verify(docs, star_pairs(tokens.select("token", F.col("line").alias("item"))), hashes, percent, least_words)
 
     found = connected_components(links).withColumnRenamed("node", "line")
     places = tokens.join(found, "line", "left").select(
-        "token", F.coalesce("component", "line").alias("component"), F.col("line").alias("item"), F.lit(1).alias("n")
+        "token", F.coalesce("component", "line").alias("component"), F.col("line").alias("item"), "n", F.col("simhash").alias("bits_0")
     )
-    links = links.union(_verify(docs, open_pairs(places, percent), hashes, percent, least_words))
+    maybe = open_pairs(places, percent, lambda n_a, n_b: F.lit(MOST_BITS_APART))
+    links = links.union(_verify(docs, maybe, hashes, percent, least_words))
     groups = connected_components(links).withColumnRenamed("node", "line")
 
     seen = materialize(

@@ -15,10 +15,11 @@ true difference of two sets, spare most unlike pairs that comparison.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercantile.llm.components import connected_components, open_pairs, star_pairs
@@ -76,6 +77,11 @@ def _parity_sketches(n_rows: int, rows: np.ndarray, ids: np.ndarray) -> pa.Array
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(words.view(np.int64)))
 
 
+def _folded(sketch: Column) -> list[Column]:
+    """The sketch in 512 bits: parities of joined hash ranges, which still never exceed the true difference."""
+    return [reduce(Column.bitwiseXOR, (sketch[k] for k in range(i, _SKETCH_LONGS, 8))).alias(f"bits_{i}") for i in range(8)]
+
+
 def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: set size, class and group hashes, the prefix of its set and its parity sketch."""
     levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(docs, size))
@@ -200,11 +206,17 @@ def similar_documents(docs: DataFrame, *, size: int = 5, percent: int = 80) -> D
 
     found = connected_components(links).withColumnRenamed("node", "class")
     members = materialize(
-        classes.drop("sketch").join(found, "class", "left").withColumn("component", F.coalesce("component", "class")), "ngram-members"
+        classes.select("class", "group", "n", *_folded(F.col("sketch")))
+        .join(found, "class", "left")
+        .join(heads.select("group", "members"), "group")
+        .withColumn("component", F.coalesce("component", "class")),
+        "ngram-members",
     )
-    places = members.join(tokens, "group").select("token", "component", F.col("class").alias("item"), "n")
-    alone = members.select(F.xxhash64("group", F.lit("group")), "component", "class", "n")
-    more = _verify(docs, open_pairs(places.union(alone), percent), classes, size, percent)
+    bits = [c for c in members.columns if c.startswith("bits_")]
+    places = members.join(tokens, "group").select("token", "component", F.col("class").alias("item"), "n", *bits)
+    alone = members.where("members > 1").select(F.xxhash64("group", F.lit("group")), "component", "class", "n", *bits)
+    maybe = open_pairs(places.union(alone), percent, lambda n_a, n_b: F.floor((100 - percent) * (n_a + n_b) / (100 + percent)))
+    more = _verify(docs, maybe, classes, size, percent)
     joined = connected_components(links.union(more)).withColumnRenamed("node", "class")
 
     placed = prefixed.select("doc_id", "n", "class").join(joined, "class", "left").withColumn("component", F.coalesce("component", "class"))
