@@ -81,12 +81,6 @@ def _as_characters(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(one, "")), "UTF-16BE")
 
 
-def _word_pairs(words: Column) -> Column:
-    """Hashes of all two neighbouring words."""
-    n = F.size(words) - 1
-    return F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n), lambda x, y: F.xxhash64(x, y))
-
-
 def _may_hold(keys: DataFrame) -> Column:
     """Whether a text's key may be in the single column of ``keys``: a bitmap of 2 MB that never turns away a key.
 
@@ -116,16 +110,14 @@ def _verify(docs: DataFrame, pairs: DataFrame, hashes: DataFrame, percent: int,
     texts = materialize(
         _lines(holders, least_words)
         .join(wanted, ["line", "text_key"], "left_semi")
-        .select("line", _as_characters(F.col("words")).alias("words"), _word_pairs(F.col("words")).alias("pairs"))
+        .select("line", _as_characters(F.col("words")).alias("words"))
         .dropDuplicates(["line"]),
         "line-texts",
     )
-    both = near.join(texts.toDF("a", "words_a", "pairs_a"), "a").join(texts.toDF("b", "words_b", "pairs_b"), "b")
+    both = near.join(texts.toDF("a", "words_a"), "a").join(texts.toDF("b", "words_b"), "b")
     most_edits = F.floor((100 - percent) * F.greatest("n_a", "n_b") / 100).cast("int")
     edits = F.call_function("levenshtein", "words_a", "words_b", most_edits)  # -1 beyond the limit
-    # An edit breaks at most two pairs of neighbouring words, which is cheaper to test.
-    may_be_near = F.size(F.array_except("pairs_a", "pairs_b")) <= 2 * most_edits
-    return materialize(both.where(F.when(may_be_near, edits >= 0).otherwise(False)).select("a", "b"), "line-links")
+    return materialize(both.where(edits >= 0).select("a", "b"), "line-links")
 
 
 def repeated_lines(docs: DataFrame, *, percent: int = 80, least_words: int = 5) -> DataFrame:
