@@ -1,15 +1,16 @@
 """Remove lines that repeat, word for word or nearly, across a corpus.
 
 Lines are normalised to their words without case and punctuation; equal ones are one
-line.  Each gets a 64-bit SimHash of its words.  Hashes that differ in up to three bits
-agree in two of five blocks, so lines meet on every pair of blocks; a word-level edit
-distance confirms what meets.  Of each connected group one occurrence stays, the first by
-document id and line number.
+line.  Two lines within the edit distance always share a run of a few words.  Lines meet on
+a sample of their runs, drawn so that lines with many runs in common draw the same ones;
+lines of up to about a dozen words draw nearly all.  A word-level edit distance confirms
+what meets.  Of each connected group one occurrence stays, the first by document id and
+line number.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +18,16 @@ from pyspark.sql import functions as F
 from mercantile.llm.components import connected_components, open_pairs, star_pairs
 from mercantile.llm.storage import materialize
 
-MOST_BITS_APART = 3
-_BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-_LANES = 0x0001000100010001
+#: Runs drawn from each line.  Of lines at 80% about a quarter of all runs are common, so 12 miss one pair in 30.
+DRAWS = 12
+LONGEST_RUN = 4
+#: In a large group of near lines, what one line is too unlike to link is mostly linked by the next ones.
+FURTHER_LEADERS = 2
+_POINTS = tuple((i << 60) - (1 << 63) for i in range(DRAWS))
+_SKETCH_LONGS = 4
+_BITS = tuple(f"bits_{i}" for i in range(_SKETCH_LONGS))
 _BITMAP_LONGS = 1 << 18
 
-
-#: Shorter words are so common that their bits would make all lines of a language look alike.
-LEAST_LETTERS = 4
 _PUNCTUATION = r"[\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\xBF\u2010-\u205E]+"
 
 
@@ -42,37 +45,61 @@ def _lines(docs: DataFrame, least_words: int) -> DataFrame:
     return split.where(F.size("words") >= least_words).select("doc_id", "text_key", "line_no", F.xxhash64("words").alias("line"), "words")
 
 
-def _simhashes(lines: DataFrame) -> DataFrame:
-    """(doc_id, text_key, line_no, line, words, simhash) per line; NULL for lines without a longer word.
+def run_sizes(percent: int, least_words: int) -> list[tuple[int, int, int]]:
+    """(size, from, to): lines of ``from`` to ``to`` words need runs of ``size`` words to meet all lines like them.
 
-    A word's hash adds its bits to 64 counters, held four to a long so that sums of plain
-    numbers do the counting.  Beyond 65,535 words counters run into each other: equal lines
-    still agree, only near ones may go unnoticed.
+    k edits leave at most k + 1 unchanged runs, so the longest has at least (n - k) / (k + 1) of the n
+    words of the longer line.
     """
-    at = ["doc_id", "text_key", "line_no", "line"]
-    long_word = F.octet_length("word") >= LEAST_LETTERS
-    word = lines.select(*at, F.explode("words").alias("word")).select(
-        *at, F.when(long_word, F.xxhash64("word")).otherwise(F.lit(0)).alias("h"), long_word.cast("int").alias("counts")
-    )
-    summed = word.groupBy(*at).agg(
-        F.count("*").alias("words"),
-        F.sum("counts").alias("n"),
-        *(F.coalesce(F.try_sum(F.shiftrightunsigned("h", s).bitwiseAND(_LANES)), F.lit(0)).alias(f"s{s}") for s in range(16)),
+    far = 100 * LONGEST_RUN
+
+    def longest(n: int) -> int:
+        edits = (100 - percent) * n // 100
+        return max(1, min(LONGEST_RUN, -(-(n - edits) // (edits + 1))))
+
+    sizes, least = {}, LONGEST_RUN
+    for n in range(far, least_words - 1, -1):
+        least = min(least, longest(n))
+        sizes.setdefault(least, []).append(n)
+    return [(size, -(-percent * min(ns) // 100), max(ns) if max(ns) < far else 1 << 30) for size, ns in sizes.items()]
+
+
+def _sketches(lines: DataFrame, percent: int, least_words: int) -> DataFrame:
+    """(line, text_key, n, bits_0.., runs) per distinct line: one text that holds it, its words, their bitmap and the runs drawn.
+
+    Each draw takes the run whose hash is nearest to a fixed point, by the bits that differ first.
+    """
+    n = F.size("words")
+    sizes = F.array_compact(F.array(*(F.when(n.between(low, high), size) for size, low, high in run_sizes(percent, least_words))))
+    following = F.arrays_zip(*(F.slice("words", i + 1, n).alias(f"w{i}") for i in range(LONGEST_RUN)))
+    at = ["line", "text_key", "n"]
+    word = lines.select("line", "text_key", n.alias("n"), "words", F.explode(sizes).alias("size"), following.alias("following")).select(
+        *at, "size", F.posexplode("following").alias("place", "run")
     )
-    bits = F.lit(0).cast("long")
-    for s in range(16):
-        for lane in range(4):
-            count = F.shiftrightunsigned(f"s{s}", 16 * lane).bitwiseAND(0xFFFF)
-            bits = bits.bitwiseOR(F.shiftleft((2 * count > F.col("n")).cast("long"), s + 16 * lane))
-    return summed.select(*at, "words", F.when(F.col("n") > 0, bits).alias("simhash"))
-
-
-def _block_pairs(simhash: Column) -> Column:
-    """One token for every two blocks of a SimHash."""
-    blocks = [F.shiftrightunsigned(simhash, start).bitwiseAND((1 << width) - 1) for start, width in _BLOCKS]
-    return F.array(
-        *(F.shiftleft(blocks[i], 13).bitwiseOR(blocks[j]).bitwiseOR(k << 26) for k, (i, j) in enumerate(combinations(range(5), 2)))
+    run = F.xxhash64(*(F.when(F.col("size") > i, F.col("run")[f"w{i}"]) for i in range(LONGEST_RUN)))
+    hashed = word.select(*at, F.xxhash64(F.col("run")["w0"]).alias("h"), F.when(F.col("place") + F.col("size") <= F.col("n"), run).alias("run"))
+    one_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("h").bitwiseAND(63).cast("int"))
+    part = F.shiftrightunsigned("h", 6).bitwiseAND(_SKETCH_LONGS - 1)
+    summed = hashed.groupBy("line").agg(
+        F.min("text_key").alias("text_key"),
+        F.max("n").alias("n"),
+        *(F.coalesce(F.bit_or(F.when(part == i, one_bit)), F.lit(0)).alias(f"bits_{i}") for i in range(_SKETCH_LONGS)),
+        *(F.min(F.col("run").bitwiseXOR(F.lit(point))).alias(f"draw_{i}") for i, point in enumerate(_POINTS)),
     )
+    drawn = F.array_distinct(F.array(*(F.col(f"draw_{i}").bitwiseXOR(F.lit(point)) for i, point in enumerate(_POINTS))))
+    return summed.select("line", "text_key", "n", *_BITS, drawn.alias("runs"))
+
+
+def _most_apart(n_a: Column, n_b: Column, percent: int) -> Column:
+    """Bits that may differ between the bitmaps of two lines: an edit takes one word away and adds one."""
+    return 2 * F.floor((100 - percent) * F.greatest(n_a, n_b) / 100)
+
+
+def _next_star(tokens: DataFrame, linked: DataFrame, turn: int) -> DataFrame:
+    """Pair one line per token, another each ``turn``, with the token's lines that are not yet in its component."""
+    placed = tokens.join(linked, "line", "left").select("token", F.coalesce("component", "line").alias("component"), "line")
+    leader = placed.groupBy("token").agg(F.min(F.struct(F.xxhash64("line", F.lit(turn)).alias("order"), "component", "line")).alias("first"))
+    return placed.join(leader, "token").where("component != first.component").select(F.col("first.line").alias("a"), F.col("line").alias("b")).distinct()
 
 
 def _as_characters(words: Column) -> Column:
@@ -95,17 +122,18 @@ def _may_hold(keys: DataFrame) -> Column:
 
 
 def _verify(docs: DataFrame, pairs: DataFrame, hashes: DataFrame, percent: int, least_words: int) -> DataFrame:
-    """Pairs (a, b) with close SimHashes and an edit similarity of at least ``percent``."""
-    one, two = (hashes.toDF(x, f"hash_{x}", f"text_{x}", f"n_{x}") for x in "ab")
+    """Pairs (a, b) of ``pairs`` with an edit similarity of at least ``percent``."""
+    one, two = (hashes.select(F.col("line").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("text_key", "n", *_BITS))) for x in "ab")
+    apart = reduce(Column.__add__, (F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in _BITS))
     near = materialize(
         pairs.join(one, "a")
         .join(two, "b")
-        .where(F.bit_count(F.col("hash_a").bitwiseXOR(F.col("hash_b"))) <= MOST_BITS_APART)
+        .where(apart <= _most_apart(F.col("n_a"), F.col("n_b"), percent))
         .where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        .drop("hash_a", "hash_b"),
+        .select("a", "b", "text_key_a", "text_key_b", "n_a", "n_b"),
         "line-pairs",
     )
-    wanted = materialize(near.select(F.col("a").alias("line"), F.col("text_a").alias("text_key")).union(near.select("b", "text_b")).distinct(), "line-wanted")
+    wanted = materialize(near.select(F.col("a").alias("line"), F.col("text_key_a").alias("text_key")).union(near.select("b", "text_key_b")).distinct(), "line-wanted")
     holders = docs.withColumn("text_key", F.xxhash64("text")).where(_may_hold(wanted.select("text_key"))).select("doc_id", "text")
     texts = materialize(
         _lines(holders, least_words)
@@ -128,20 +156,23 @@ def repeated_lines(docs: DataFrame, *, percent: int = 80, least_words: int = 5)
     alike.  NULL ids come first in the order that picks the occurrence to keep.
     """
     docs = docs.select("doc_id", "text")
-    lines = materialize(_simhashes(_lines(docs, least_words)), "lines")
-    hashes = materialize(
-        lines.where("simhash is not null").groupBy("line").agg(F.min("simhash").alias("simhash"), F.min("text_key").alias("text_key"), F.min("words").alias("n")), "line-hashes"
-    )
-    placed = hashes.select("line", "simhash", "n", F.explode(_block_pairs(F.col("simhash"))).alias("token"))
-    met = placed.groupBy("token").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first < last")
-    tokens = materialize(placed.join(met.select("token"), "token"), "line-tokens")
+    found = _lines(docs, least_words)
+    lines = materialize(found.drop("words"), "lines")
+    hashes = materialize(_sketches(found, percent, least_words), "line-sketches")
+    placed = hashes.select("line", F.explode("runs").alias("token"))
+    met = placed.groupBy("token").agg(F.count("*").alias("items")).where("items > 1")
+    tokens = materialize(placed.join(met.select("token"), "token").select("token", "line"), "line-tokens")
     links = _verify(docs, star_pairs(tokens.select("token", F.col("line").alias("item"))), hashes, percent, least_words)
 
-    found = connected_components(links).withColumnRenamed("node", "line")
-    places = tokens.join(found, "line", "left").select(
-        "token", F.coalesce("component", "line").alias("component"), F.col("line").alias("item"), "n", F.col("simhash").alias("bits_0")
+    for turn in range(FURTHER_LEADERS):
+        linked = connected_components(links).withColumnRenamed("node", "line")
+        links = links.union(_verify(docs, _next_star(tokens, linked, turn), hashes, percent, least_words))
+
+    linked = connected_components(links).withColumnRenamed("node", "line")
+    places = tokens.join(hashes.drop("text_key", "runs"), "line").join(linked, "line", "left").select(
+        "token", F.coalesce("component", "line").alias("component"), F.col("line").alias("item"), "n", *_BITS
     )
-    maybe = open_pairs(places, percent, lambda n_a, n_b: F.lit(MOST_BITS_APART))
+    maybe = open_pairs(places, percent, lambda n_a, n_b: _most_apart(n_a, n_b, percent))
     links = links.union(_verify(docs, maybe, hashes, percent, least_words))
     groups = connected_components(links).withColumnRenamed("node", "line")
 

@@ -124,6 +124,34 @@ def test_near_lines_leave_one_occurrence(spark, empty):
     assert line_dedup.dedup_lines(empty).isEmpty()
 
 
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_most_lines_at_the_limit_are_found(spark):
+    """Made-up lines of 5 to 150 words, each with a copy that has up to a fifth of its words changed, added or left out."""
+    rng = random.Random(11)
+    table, near = [], set()
+    for i in range(300):
+        line = [f"{rng.choice(WORDS)}{rng.randint(0, 50)}" for _ in range(rng.choice([5, 6, 8, 10, 15, 20, 40, 100, 150]))]
+        copy = list(line)
+        for k in range(rng.randint(1, len(line) // 5)):
+            at = rng.randrange(len(copy))
+            copy[at : at + 1] = rng.choice([[f"new{k}"], [f"new{k}"], [], [copy[at], f"new{k}"]])
+        table += [(2 * i, " ".join(line)), (2 * i + 1, " ".join(copy))]
+        if len(copy) >= 5 and 100 * _edits(line, copy) <= 20 * max(len(line), len(copy)):
+            near.add(2 * i + 1)
+    found = {r.doc_id for r in line_dedup.dedup_lines(spark.createDataFrame(table, "doc_id long, text string")).where("n_removed > 0").collect()}
+    assert len(near) > 250
+    assert found <= near
+    assert len(found) >= 0.9 * len(near), f"{len(found)} of {len(near)}"
+
+
 def test_benchmark_passages_are_found_when_edited(spark, docs, empty):
     rng = random.Random(5)
     items = [(i, _prose(rng, 40)) for i in range(20)] + [(98, None), (99, "two words")]
