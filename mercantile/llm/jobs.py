@@ -6,10 +6,16 @@ split labelled rows for learning, and name the columns of the published results.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercantile.llm import decontaminate, language_id, line_dedup, mixing, ngram_join, pii, quality_rules, substring_dedup, toxicity, warc
+from mercantile.llm import (
+    decontaminate, hard_negatives, language_id, line_dedup, mixing, ngram_join, pii, quality_rules, ranked_search,
+    substring_dedup, token_counts, toxicity, warc,
+)
 from mercantile.llm.storage import new_folder
 
 TOXIC_FROM = 0.7
@@ -98,3 +104,34 @@ def personal_data_job(spark: SparkSession, source: str) -> DataFrame:
     counts = [count(kind) for kind in pii.KINDS]
     base = F.filter("spans", lambda s: s["kind"] != "secret")
     return found.select("doc_id", *counts[:4], F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), counts[4])
+
+
+def token_count_job(spark: SparkSession, source: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it outgrows a context of 512 tokens.
+
+    The tokenizer is the file byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+    counted = token_counts.count_tokens(_documents(spark, source), tokenizer)
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def hard_negatives_job(spark: SparkSession, source: str) -> DataFrame:
+    """Hard negatives for every 50th embedding and its five best positives.
+
+    Components count in whole 256ths.  Every seventh row takes the next of the ten labels, so that some close rows differ in label.
+    """
+    rows = spark.read.parquet(f"{source}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+
+    def scaled(x: Column) -> Column:
+        x = x.cast("double")
+        return F.when(~F.isnan(x) & (F.abs(x) < float("inf")), F.floor(256 * x))
+
+    vectors = rows.select("vec_id", label.alias("label"), F.transform("embedding", scaled).alias("vector"))
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def ranked_search_job(spark: SparkSession, source: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best."""
+    return ranked_search.search(_documents(spark, source), spark.read.parquet(f"{source}/benchmark.parquet"))
