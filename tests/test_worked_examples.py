@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from mercantile.plans import analysis, jobs, mining, reports
@@ -64,3 +65,65 @@ def test_a_source_rewritten_in_place_changes_the_reports(spark, data_dir, scratc
 
 def test_similar_paths_get_separate_stores():
     assert jobs._slug("/data/shop-1") != jobs._slug("/data/shop_1")
+
+
+@pytest.fixture(scope="module")
+def shop(spark):
+    """Two years of a made-up shop: sales, products and customers."""
+    fact = _fact(spark, [
+        ("1", 1, 10, "2018-01-05", 40), ("1", 2, 10, "2018-01-05", 60), ("2", 1, 11, "2019-02-01", 20),
+        ("3", 1, 11, "2019-02-08", 40), ("4", 3, 12, "2019-03-01", 40), ("5", None, None, None, 100),
+    ])
+    products = spark.createDataFrame(
+        [(1, "tent", "Camp", 99), (2, "rope", "Climb", 100), (3, "tent", "Camp", 500), (4, "raft", None, 501), (5, None, None, None)],
+        "product_key long, product_name string, category string, cost int",
+    )
+    customers = spark.createDataFrame([(10, "Ann", "Ash"), (11, "Bo", None), (12, "Cy", "Cole"), (13, "Di", "Dee")], "customer_key long, first_name string, last_name string")
+    return fact, products, customers
+
+
+def _rows(df):
+    return [tuple(r) for r in df.collect()]
+
+
+def test_category_share(shop):
+    fact, products, _ = shop
+    assert _rows(analysis.category_share(fact, products)) == [("Camp", 140, 300, 46.67), (None, 100, 300, 33.33), ("Climb", 60, 300, 20.0)]
+
+
+def test_cumulative_sales(shop):
+    years = _rows(analysis.cumulative_sales(shop[0]))
+    assert [(y, s, r, round(m, 4)) for y, s, r, m in years] == [(2018, 100, 100, 50.0), (2019, 100, 200, 41.6667)]
+    months = _rows(analysis.cumulative_sales_monthly(shop[0]))
+    assert [(str(d), s, r, m) for d, s, r, m in months] == [("2018-01-01", 100, 100, 50.0), ("2019-02-01", 60, 160, 40.0), ("2019-03-01", 40, 200, 40.0)]
+
+
+def test_product_year_performance(shop):
+    assert _rows(analysis.product_year_performance(*shop[:2])) == [
+        (2018, "rope", 60, 60.0, 0.0, "Avg", None, None, "No Change"),
+        (2018, "tent", 40, 70.0, -30.0, "Below Avg", None, None, "No Change"),
+        (2019, "tent", 100, 70.0, 30.0, "Above Avg", 40, 60, "Increase"),
+    ]
+
+
+def test_cost_segments_and_ranked_products(shop):
+    fact, products, _ = shop
+    assert _rows(analysis.product_cost_segments(products)) == [("100-500", 2), ("500-1000", 1), ("Above 1000", 1), ("Below 100", 1)]
+    assert _rows(reports.top_products_ranked(fact, products, k=2)) == [("tent", 140, 1), (None, 100, 2)]
+
+
+def test_kpi_report(shop):
+    assert _rows(reports.kpi_report(*shop)) == [
+        ("Total Sales", 300.0), ("Total Items Sold", 6.0), ("Average Selling Price", 50.0), ("Total No.of Orders", 5.0),
+        ("Total No.of Products", 4.0), ("Total No.of Customers", 4.0), ("Total No.of Customers who placed an order", 3.0),
+    ]
+
+
+def test_top_and_fewest_order_customers(shop):
+    fact, _, customers = shop
+    assert _rows(reports.top_customers(fact, customers, k=3)) in (
+        [(10, "Ann", "Ash", 100), (None, None, None, 100), (11, "Bo", None, 60)],
+        [(None, None, None, 100), (10, "Ann", "Ash", 100), (11, "Bo", None, 60)],
+    )
+    found = _rows(reports.fewest_order_customers(fact, customers, k=4))
+    assert sorted(r[3] for r in found) == [1, 1, 1, 2] and found[-1] == (11, "Bo", None, 2)
