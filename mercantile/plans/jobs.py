@@ -18,6 +18,7 @@ from mercantile.plans import analysis as A
 from mercantile.plans import incremental as INC
 from mercantile.plans import mining as M
 from mercantile.plans import quality_report as DQ
+from mercantile.plans import refresh as RF
 from mercantile.plans import reports as R
 from mercantile.plans import scalars as SC
 from mercantile.plans import silver as S
@@ -35,8 +36,9 @@ from mercantile.plans.warehouse import (
     warehouse_snapshot,
 )
 from mercantile.sources.extracts import LAYOUT_BY_TABLE, parse_extract
-from mercantile.sources.schemas import SILVER, schema
-from mercantile.sources.tables import load_bronze, read_extract_lines, table_path
+from mercantile.sources.schemas import GOLD, SILVER, schema
+from mercantile.sources.tables import load_bronze, read_extract_lines, read_full_extract_lines, table_path
+from mercantile.sources.views import publish_views
 from mercantile.streaming import sales_stream as ST
 
 
@@ -444,6 +446,41 @@ def late_sales_lines_by_file_job(spark: SparkSession, source_dir: str) -> DataFr
     return INC.late_sales_lines_by_file(_lines(spark, source_dir))
 
 
+# ---------------------------------------------------------------- refreshed and delivered warehouses
+
+
+def warehouse_incremental_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carry all delta files not applied yet through to the gold tables; every fact row with its product and customer."""
+    store = default_store(spark, "refreshed/" + _slug(source_dir))
+    return RF.sales_with_members(RF.refresh_with_deltas(store, load_bronze(spark, source_dir), _lines(spark, source_dir)))
+
+
+def warehouse_from_csv_files_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the warehouse from one full delivery, publish its gold tables as views, and read the sales through them."""
+    store = default_store(spark, "delivered/" + _slug(source_dir))
+    RF.build_from_delivery(store, read_full_extract_lines(spark, source_dir))
+    publish_views(store)
+    return RF.sales_with_members(GoldTables(**{name: spark.table(name) for name in GOLD}))
+
+
+_VIEW_COUNTS = schema("view_name STRING, rows_before BIGINT, rows_after BIGINT")
+
+
+def gold_sql_views_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows that SQL finds under each gold view after a full refresh, and again after the delta files were applied."""
+    store = default_store(spark, "published/" + _slug(source_dir))
+    bronze = load_bronze(spark, source_dir)
+    refresh_warehouse(store, bronze)
+    views = publish_views(store)
+
+    def count() -> list[int]:
+        return [spark.sql(f"SELECT count(*) FROM {view}").first()[0] for view in views]
+
+    before = count()
+    RF.refresh_with_deltas(store, bronze, _lines(spark, source_dir))
+    return spark.createDataFrame(list(zip(views, before, count(), strict=True)), _VIEW_COUNTS)
+
+
 # ---------------------------------------------------------------- streaming
 
 

@@ -86,6 +86,12 @@ LAYOUTS = (
     Layout("source_erp/CUST_AZ12", "erp_cust_az12", (("cid", "string"), ("bdate", "date"), ("gen", "string"))),
     Layout("source_erp/LOC_A101", "erp_loc_a101", (("cid", "string"), ("cntry", "string"))),
 )
+# Categories come only with a full delivery.
+CATEGORIES = Layout(
+    "source_erp/PX_CAT_G1V2",
+    "erp_px_cat_g1v2",
+    (("id", "string"), ("cat", "string"), ("subcat", "string"), ("maintenance", "string")),
+)
 LAYOUT_BY_TABLE = {layout.table: layout for layout in LAYOUTS}
 
 

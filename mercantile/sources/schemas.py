@@ -59,6 +59,8 @@ EXTRACT_LINES = _schema(
     "file_name STRING, line_no BIGINT, line STRING, extracted_at TIMESTAMP_NTZ"
 )
 
+FULL_EXTRACT_LINES = _schema("file_name STRING, line_no BIGINT, line STRING")
+
 # ---------------------------------------------------------------- silver (cleaned)
 
 SILVER = {

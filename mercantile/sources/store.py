@@ -44,7 +44,7 @@ class Written:
     layer: str
     table_name: str
     version: str
-    row_count: int
+    row_count: int | None
     mode: str = "overwrite"
 
 
@@ -59,6 +59,10 @@ class LayerStore:
     def version_path(self, layer: str, name: str, version: str) -> str:
         return f"{self.root}/{layer}/{name}/v={version}"
 
+    def table_path(self, layer: str, name: str) -> str:
+        """The folder of all versions of a table, one partition ``v`` each."""
+        return f"{self.root}/{layer}/{name}"
+
     @property
     def log_path(self) -> str:
         return f"{self.root}/_commits"
@@ -147,6 +151,22 @@ class LayerStore:
         """(layer, table) -> newest committed version naming it."""
         return {key: versions[-1] for key, versions in self.current_parts().items()}
 
+    def current_run(self, layer: str) -> dict[str, list[str]]:
+        """Table -> its versions in the newest run that wrote ``layer``; empty when none did."""
+        records = self.log().where(F.col("layer") == layer)
+        newest = records.agg(F.max(F.struct("committed_at", "run_id")).alias("run")).first()["run"]
+        if newest is None:
+            return {}
+        rows = records.where((F.col("run_id") == newest.run_id) & (F.col("committed_at") == F.lit(newest.committed_at).cast("timestamp_ntz")))
+        found: dict[str, list[str]] = {}
+        for r in sorted(rows.select("table_name", "version").collect()):
+            found.setdefault(r.table_name, []).append(r.version)
+        return found
+
+    def read_parts(self, layer: str, name: str, versions: list[str], schema: T.StructType) -> DataFrame:
+        """Several versions of ``layer.name`` as one table; columns that a version lacks are NULL."""
+        return self.spark.read.schema(schema).parquet(*[self.version_path(layer, name, v) for v in versions])
+
     def read_version(self, layer: str, name: str, version: str) -> DataFrame:
         return self.spark.read.parquet(self.version_path(layer, name, version))
 

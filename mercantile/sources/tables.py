@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercantile.sources.schemas import BRONZE, EXTRACT_LINES
+from mercantile.sources.schemas import BRONZE, EXTRACT_LINES, FULL_EXTRACT_LINES
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -61,3 +61,8 @@ def load_bronze(spark: SparkSession, root: str) -> BronzeTables:
 def read_extract_lines(spark: SparkSession, root: str) -> DataFrame:
     """Read the raw text lines of the daily delta files."""
     return read_table(spark, root, "extract_lines", EXTRACT_LINES)
+
+
+def read_full_extract_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Read the raw text lines of a full delivery."""
+    return read_table(spark, root, "full_extract_lines", FULL_EXTRACT_LINES)
