@@ -29,3 +29,14 @@ def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
         .agg(F.max(packed).alias("_best"))
     )
     return best.select(*[F.col(key) if c == key else F.col(f"_best._row.{c}").alias(c) for c in df.columns])
+
+
+def union_distinct(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """Rows of all tables, stacked by position, each distinct row once.
+
+    Columns take the names of ``first`` and the widest of the types they meet, so 1 and 1.0 are one value.
+    """
+    stacked = first
+    for other in others:
+        stacked = stacked.union(other)
+    return stacked.distinct()

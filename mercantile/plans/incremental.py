@@ -15,10 +15,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from mercantile.functions.cleaning import int_to_date
+from mercantile.functions.cleaning import category_id, int_to_date, ntz_literal
 from mercantile.operators.dedup import latest_per_key
+from mercantile.operators.versioning import next_start_minus_one_day
 from mercantile.plans import silver as S
+from mercantile.sources.declared import DeclaredTable
 from mercantile.sources.extracts import LAYOUT_BY_TABLE, LAYOUTS, data_lines, file_source, parse_extract, typed_rows
 from mercantile.sources.schemas import BRONZE, SILVER, schema
 from mercantile.sources.store import LayerStore, Written
@@ -104,21 +107,36 @@ def customer_upsert_merge(base: DataFrame, lines: DataFrame) -> DataFrame:
     Equal dates prefer a delta line over a table row, then the later
     extraction, then the higher line number.
     """
-    deltas = parse_extract(lines, CUSTOMERS, keep=("extracted_at", "line_no")).select(
-        *BRONZE["crm_cust_info"].fieldNames(),
-        F.lit(1).alias("_from_delta"),
-        "extracted_at",
-        "line_no",
+    latest = latest_per_key(_customer_records(base, lines), "cst_id", ["cst_create_date", *_LAST_RECORD])
+    return S.silver_customers(latest.select(*BRONZE["crm_cust_info"].fieldNames()))
+
+
+# Of equally dated records of a customer, the greatest on these columns counts.
+_LAST_RECORD = ["_from_delta", "extracted_at", "line_no"]
+
+
+def _customer_records(base: DataFrame, lines: DataFrame) -> DataFrame:
+    """All raw customer rows and accepted customer delta lines, with where they came from."""
+    columns = BRONZE["crm_cust_info"].fieldNames()
+    deltas = parse_extract(lines, CUSTOMERS, keep=("extracted_at", "line_no"))
+    return base.select(*columns, F.lit(0).alias("_from_delta")).unionByName(
+        deltas.select(*columns, F.lit(1).alias("_from_delta"), "extracted_at", "line_no"), allowMissingColumns=True
     )
-    table = base.select(
-        *BRONZE["crm_cust_info"].fieldNames(),
-        F.lit(0).alias("_from_delta"),
-        F.lit(None).cast("timestamp_ntz").alias("extracted_at"),
-        F.lit(None).cast("bigint").alias("line_no"),
+
+
+def customer_version_history(base: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every dated version of each customer with the days on which it held.
+
+    Of the records of one day one counts, by the rules of ``customer_upsert_merge``.  Records without a
+    date come before all others.  Periods of a customer follow each other without gaps; the last one is open.
+    """
+    dated = _customer_records(base, lines).where("cst_id is not null").withColumn("_version", F.struct("cst_id", "cst_create_date"))
+    versions = S.clean_customers(latest_per_key(dated, "_version", _LAST_RECORD))
+    until = next_start_minus_one_day("cst_id", "cst_create_date")
+    return versions.withColumn("valid_to", until).select(
+        "cst_id", F.col("cst_create_date").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"),
+        "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr",
     )
-    candidates = table.unionByName(deltas)
-    latest = latest_per_key(candidates, "cst_id", ["cst_create_date", "_from_delta", "extracted_at", "line_no"])
-    return S.silver_customers(latest.select(*BRONZE["crm_cust_info"].fieldNames()))
 
 
 def product_history_merge(base: DataFrame, lines: DataFrame, load_ts: dt.datetime = S.DEFAULT_LOAD_TS) -> DataFrame:
@@ -127,6 +145,22 @@ def product_history_merge(base: DataFrame, lines: DataFrame, load_ts: dt.datetim
     return S.silver_products(base.select(*BRONZE["crm_prd_info"].fieldNames()).unionByName(deltas), load_ts)
 
 
+def product_load_after_schema_change(
+    table: DeclaredTable, base: DataFrame, lines: DataFrame, changed_at: dt.datetime = S.DEFAULT_LOAD_TS, load_ts: dt.datetime = dt.datetime(2025, 1, 2)
+) -> DataFrame:
+    """Store the raw products, add a category id and a load time to the table, then load the delta lines.
+
+    Rows stored before the change have no category id and carry the time of the change.
+    """
+    table.create(BRONZE["crm_prd_info"])
+    table.append(base)
+    table.add_column("cat_id", T.StringType(), after="prd_id")
+    table.add_column("dwh_create_date", T.TimestampNTZType(), after="prd_end_dt", earlier=str(changed_at))
+    added = parse_extract(lines, PRODUCTS, keep=())
+    table.append(added.withColumns({"cat_id": category_id("prd_key"), "dwh_create_date": ntz_literal(load_ts)}))
+    return table.read()
+
+
 # ---------------------------------------------------------------- bronze loads
 
 

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from mercantile.plans import analysis as A
 from mercantile.plans import incremental as INC
 from mercantile.plans import mining as M
+from mercantile.plans import movements as MV
 from mercantile.plans import quality_report as DQ
+from mercantile.plans import recommendations as RC
 from mercantile.plans import refresh as RF
 from mercantile.plans import reports as R
 from mercantile.plans import scalars as SC
@@ -35,8 +37,10 @@ from mercantile.plans.warehouse import (
     source_fingerprint,
     warehouse_snapshot,
 )
+from mercantile.sources.declared import DeclaredTable
 from mercantile.sources.extracts import LAYOUT_BY_TABLE, parse_extract
 from mercantile.sources.schemas import GOLD, SILVER, schema
+from mercantile.sources.store import new_version
 from mercantile.sources.tables import load_bronze, read_extract_lines, read_full_extract_lines, table_path
 from mercantile.sources.views import publish_views
 from mercantile.streaming import sales_stream as ST
@@ -108,7 +112,7 @@ def silver_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def warehouse_full_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild silver and gold from one snapshot and commit all nine tables together."""
     bronze = load_bronze(spark, source_dir)
-    tag = source_fingerprint(bronze, DEFAULT_AS_OF, DEFAULT_LOAD_TS)
+    tag = source_fingerprint(spark, source_dir, DEFAULT_AS_OF, DEFAULT_LOAD_TS)
     _, written = refresh_warehouse(default_store(spark), bronze, tag=tag)
     return spark.createDataFrame([(w.layer, w.table_name, w.row_count) for w in written], _LAYER_COUNTS)
 
@@ -446,6 +450,30 @@ def late_sales_lines_by_file_job(spark: SparkSession, source_dir: str) -> DataFr
     return INC.late_sales_lines_by_file(_lines(spark, source_dir))
 
 
+def customer_version_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    history = INC.customer_version_history(load_bronze(spark, source_dir).crm_cust_info, _lines(spark, source_dir))
+    return _delta_store(spark, source_dir).write(history, "silver", "customer_history")
+
+
+def product_load_after_schema_change_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product table after two columns were added between its loads; every run starts a table of its own."""
+    table = DeclaredTable(default_store(spark, f"declared/{new_version()}"), "bronze", "crm_prd_info")
+    return INC.product_load_after_schema_change(table, load_bronze(spark, source_dir).crm_prd_info, _lines(spark, source_dir))
+
+
+def late_line_revenue_restatement_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return MV.late_line_revenue_restatement(load_bronze(spark, source_dir).crm_sales_details, _lines(spark, source_dir))
+
+
+def customer_segment_migration_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return MV.customer_segment_migration(_gold(spark, source_dir).fact_sales)
+
+
+def revenue_reconciliation_by_layer_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = _gold(spark, source_dir)
+    return MV.revenue_reconciliation_by_layer(load_bronze(spark, source_dir).crm_sales_details, g.fact_sales, g.dim_products, g.dim_customers)
+
+
 # ---------------------------------------------------------------- refreshed and delivered warehouses
 
 
@@ -547,6 +575,11 @@ def gross_margin_by_category_year_job(spark: SparkSession, source_dir: str) -> D
     )
 
 
+def customer_product_recommendations_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = _gold(spark, source_dir)
+    return RC.customer_product_recommendations(g.fact_sales, g.dim_products, g.dim_customers)
+
+
 def customer_rfm_clusters_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.customer_rfm_clusters(_gold(spark, source_dir).fact_sales)
 

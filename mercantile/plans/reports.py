@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mercantile.functions.dates import completed_months, completed_years
 from mercantile.operators.analytics import bottom_k, top_k, top_k_with_ties
+from mercantile.operators.dedup import union_distinct
 from mercantile.plans.silver import DEFAULT_AS_OF
 
 KNOWN_COUNTRY_EXCLUDES = "N/A"
@@ -133,7 +134,7 @@ def kpi_report(f: DataFrame, p: DataFrame, c: DataFrame, as_written: bool = Fals
         "Total No.of Customers",
         "Total No.of Customers who placed an order",
     ]
-    stacked = rows(fact).unionByName(rows(products)).unionByName(rows(customers))
+    stacked = union_distinct(rows(fact), rows(products), rows(customers))
     position = F.array_position(F.array(*[F.lit(x) for x in order]), F.col("measure_name"))
     return stacked.orderBy(position).select("measure_name", "measure_value")
 

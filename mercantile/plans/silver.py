@@ -26,8 +26,12 @@ DEFAULT_LOAD_TS = dt.datetime(2025, 1, 1, 0, 0, 0)
 
 def silver_customers(raw: DataFrame) -> DataFrame:
     """Newest record per customer id, with trimmed names and decoded status codes."""
-    latest = latest_per_key(raw, "cst_id", ["cst_create_date"])
-    return latest.select(
+    return clean_customers(latest_per_key(raw, "cst_id", ["cst_create_date"]))
+
+
+def clean_customers(raw: DataFrame) -> DataFrame:
+    """Every record with trimmed names and decoded status codes."""
+    return raw.select(
         "cst_id",
         "cst_key",
         C.trim_spaces("cst_firstname").alias("cst_firstname"),

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from mercantile.plans.gold import GoldTables, dim_customers, dim_products, fact_sales
 from mercantile.plans.silver import DEFAULT_AS_OF, DEFAULT_LOAD_TS, build_silver
-from mercantile.sources.schemas import GOLD, SILVER
+from mercantile.sources.schemas import BRONZE, GOLD, SILVER
 from mercantile.sources.store import LayerStore, Written, new_version
-from mercantile.sources.tables import BronzeTables, load_bronze
+from mercantile.sources.tables import BronzeTables, list_files, load_bronze, table_path
 from mercantile.session import warehouse_dir
 
 
@@ -118,18 +118,16 @@ def refresh_warehouse(
     return run_id, written
 
 
-def source_fingerprint(bronze: BronzeTables, as_of: dt.date, load_ts: dt.datetime) -> str:
+def source_fingerprint(spark: SparkSession, source_dir: str, as_of: dt.date, load_ts: dt.datetime) -> str:
     """A digest of the raw tables' files and the build parameters.
 
     Files count with path, length and modification time, so a file rewritten
-    in place makes a different fingerprint.  Their contents are not read.
+    in place makes a different fingerprint.  Folders are listed, nothing is read.
     """
     digest = hashlib.sha256()
-    paths = [path for table in bronze.as_dict().values() for path in table.inputFiles()]
-    if paths:
-        spark = next(iter(bronze.as_dict().values())).sparkSession
-        files = spark.read.format("binaryFile").load(paths).select(F.xxhash64("path", "length", "modificationTime").alias("file"))
-        digest.update(repr(tuple(files.agg(F.count("*"), F.bit_xor("file")).first())).encode())
+    for name in BRONZE:
+        for line in list_files(spark, table_path(source_dir, name)):
+            digest.update(line.encode())
     digest.update(as_of.isoformat().encode())
     digest.update(load_ts.isoformat().encode())
     return digest.hexdigest()[:24]
@@ -155,12 +153,12 @@ def find_run(store: LayerStore, tag: str) -> list[Written] | None:
 
 def stored_gold(store: LayerStore, written: list[Written]) -> GoldTables:
     versions = {w.table_name: w.version for w in written if w.layer == "gold"}
-    return GoldTables(**{name: store.read_version("gold", name, versions[name]) for name in GOLD})
+    return GoldTables(**{name: store.read_parts("gold", name, [versions[name]], GOLD[name]) for name in GOLD})
 
 
 def stored_silver(store: LayerStore, written: list[Written]) -> dict[str, DataFrame]:
     versions = {w.table_name: w.version for w in written if w.layer == "silver"}
-    return {name: store.read_version("silver", name, versions[name]) for name in SILVER}
+    return {name: store.read_parts("silver", name, [versions[name]], SILVER[name]) for name in SILVER}
 
 
 _SNAPSHOTS: dict[tuple, tuple[LayerStore, list[Written]]] = {}
@@ -168,15 +166,14 @@ _SNAPSHOT_LOCK = threading.Lock()
 
 
 def _snapshot(spark: SparkSession, source_dir: str, as_of: dt.date, load_ts: dt.datetime):
-    bronze = load_bronze(spark, source_dir)
-    tag = source_fingerprint(bronze, as_of, load_ts)
+    tag = source_fingerprint(spark, source_dir, as_of, load_ts)
     key = (spark.sparkContext.applicationId, tag)
     with _SNAPSHOT_LOCK:
         if key not in _SNAPSHOTS:
             store = default_store(spark)
             written = find_run(store, tag)
             if written is None:
-                _, written = refresh_warehouse(store, bronze, as_of, load_ts, tag=tag)
+                _, written = refresh_warehouse(store, load_bronze(spark, source_dir), as_of, load_ts, tag=tag)
             _SNAPSHOTS[key] = (store, written)
         return _SNAPSHOTS[key]
 

@@ -8,6 +8,7 @@ Parquet column pruning and filter pushdown keep working below the projection.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,16 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return conform(df, schema) if schema is not None else df
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """One line per file at or below ``path``, with its path, length and modification time; no Spark job runs."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # The whole listing comes back as one text: "...{path=...; isDirectory=false; length=...; modification_time=...; ...}...".
+    text = jvm.org.apache.spark.deploy.SparkHadoopUtil.get().listLeafStatuses(store, folder).mkString("\n")
+    return sorted(" ".join(f) for f in re.findall(r"\{path=(.*?); isDirectory=false; length=(\d+);.*?modification_time=(\d+);", text))
+
+
 @dataclass(frozen=True)
 class BronzeTables:
     """The six raw CRM and ERP tables."""

@@ -101,16 +101,15 @@ def test_snapshot_reuses_a_committed_warehouse_of_the_same_sources(spark, scratc
 
     store = LayerStore(spark, scratch)
     bronze = load_bronze(spark, f"{data_dir}/sf0.001")
-    tag = source_fingerprint(bronze, DEFAULT_AS_OF, DEFAULT_LOAD_TS)
+    tag = source_fingerprint(spark, f"{data_dir}/sf0.001", DEFAULT_AS_OF, DEFAULT_LOAD_TS)
     assert find_run(store, tag) is None
     _, written = refresh_warehouse(store, bronze, tag=tag)
     found = find_run(store, tag)
     assert sorted((w.layer, w.table_name, w.version) for w in found) == sorted(
         (w.layer, w.table_name, w.version) for w in written
     )
-    other = load_bronze(spark, f"{data_dir}/sf0.01")
-    assert source_fingerprint(other, DEFAULT_AS_OF, DEFAULT_LOAD_TS) != tag
-    assert source_fingerprint(bronze, DEFAULT_AS_OF.replace(day=2), DEFAULT_LOAD_TS) != tag
+    assert source_fingerprint(spark, f"{data_dir}/sf0.01", DEFAULT_AS_OF, DEFAULT_LOAD_TS) != tag
+    assert source_fingerprint(spark, f"{data_dir}/sf0.001", DEFAULT_AS_OF.replace(day=2), DEFAULT_LOAD_TS) != tag
 
 
 def test_customer_merge_prefers_delta_then_later_extraction(spark):
