@@ -133,14 +133,14 @@ def repair_price(sales: Column | str, qty: Column | str, price: Column | str) ->
 
 
 def repair_sales_as_written(sales: Column | str, qty: Column | str, price: Column | str) -> Column:
-    """The original repair: recompute when sales is missing, not positive or inconsistent, else keep the *price*."""
+    """The older repair: recompute when sales is missing, not positive or inconsistent, else keep the *price*."""
     s, q, p = _col(sales).cast("long"), _col(qty).cast("long"), _col(price).cast("long")
     recomputed = q * F.abs(p)
     return F.when(s.isNull() | (s <= 0) | (s != recomputed), recomputed).otherwise(p)
 
 
 def repair_price_as_written(sales: Column | str, qty: Column | str, price: Column | str) -> Column:
-    """The original price rule: raw sales / qty (half away from zero) when price is missing,
+    """The older price rule: raw sales / qty (half away from zero) when price is missing,
     not positive, or differs from sales / |qty|; otherwise the raw price."""
     s, q, p = _col(sales).cast("long"), _col(qty).cast("long"), _col(price).cast("long")
     quotient = F.round(

@@ -1,12 +1,12 @@
 -- Per delta file: non-empty data lines, lines with the right field count, and rejected lines.
 WITH l AS (
-    SELECT file_name, regexp_replace(line, '\r+$', '') AS t,
+    SELECT file_name, CASE WHEN line_no > 1 THEN regexp_replace(line, '\r+$', '') ELSE '' END AS t,
            regexp_extract(file_name, '^(.*)_[0-9]{8}_', 1) AS src
-    FROM extract_lines WHERE line_no > 1
+    FROM extract_lines
 ), w AS (
-    SELECT file_name, src, len(string_split(t, ',')) AS width FROM l WHERE t <> ''
+    SELECT file_name, src, CASE WHEN t <> '' THEN len(string_split(t, ',')) END AS width FROM l
 )
-SELECT file_name, regexp_extract(src, '^[^/]*/(.*)$', 1) AS source, count(*) AS data_lines,
+SELECT file_name, regexp_extract(src, '^[^/]*/(.*)$', 1) AS source, count(width) AS data_lines,
        count(*) FILTER (WHERE width = CASE src WHEN 'source_crm/sales_details' THEN 9 WHEN 'source_crm/cust_info' THEN 7
                                               WHEN 'source_crm/prd_info' THEN 7 WHEN 'source_erp/CUST_AZ12' THEN 3
                                               WHEN 'source_erp/LOC_A101' THEN 2 END) AS loaded_rows,

@@ -1,4 +1,4 @@
--- The original customer dimension: raw ERP gender and country spellings, 'NA' as the gender fallback.
+-- The older customer dimension: raw ERP gender and country spellings, 'NA' as the gender fallback.
 WITH d AS (
     SELECT regexp_replace(cid, '^[Nn][Aa][Ss]', '') AS cid, CASE WHEN bdate <= DATE '2025-01-01' THEN bdate END AS bdate, gen
     FROM erp_cust_az12

@@ -168,22 +168,18 @@ _REJECTED = schema("file_name STRING, line_no BIGINT, line STRING")
 
 
 def extract_file_report(lines: DataFrame) -> DataFrame:
-    """Per delta file: source, non-empty data lines, accepted rows and rejected lines."""
-    per_source = []
-    for layout in LAYOUTS:
-        split = data_lines(lines, layout)
-        per_source.append(
-            split.groupBy("file_name").agg(
-                F.count(F.lit(1)).alias("data_lines"),
-                F.count(F.when(F.col("accepted"), F.lit(1))).alias("loaded_rows"),
-                F.count(F.when(~F.col("accepted"), F.lit(1))).alias("rejected_lines"),
-            )
-        )
-    report = per_source[0]
-    for df in per_source[1:]:
-        report = report.unionByName(df)
+    """Per delta file: source, non-empty data lines, accepted rows and rejected lines; 0 for a file with only a header."""
+    width = F.coalesce(*[F.when(F.col("file_name").startswith(layout.source), F.lit(layout.width)) for layout in LAYOUTS])
+    text = F.regexp_replace("line", "\r+$", "")
+    is_data = (F.col("line_no") > 1) & (text != "")
+    fits = F.size(F.split(text, ",", -1)) == width
     source = F.regexp_extract(file_source(F.col("file_name")), r"^[^/]*/(.*)$", 1)
-    return report.select("file_name", source.alias("source"), "data_lines", "loaded_rows", "rejected_lines")
+    return (
+        lines.where(width.isNotNull())
+        .groupBy("file_name")
+        .agg(F.count_if(is_data).alias("data_lines"), F.count_if(is_data & fits).alias("loaded_rows"), F.count_if(is_data & ~fits).alias("rejected_lines"))
+        .select("file_name", source.alias("source"), "data_lines", "loaded_rows", "rejected_lines")
+    )
 
 
 def bronze_load_extracts(store: LayerStore, lines: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def _gold(spark: SparkSession, source_dir: str) -> GoldTables:
 
 
 def _gold_as_written(spark: SparkSession, source_dir: str) -> GoldTables:
-    """The star schema as the original active statements would build it (not stored)."""
+    """The star schema as the older rules would build it (not stored)."""
     silver = S.build_silver(load_bronze(spark, source_dir), as_written=True)
     return build_gold(silver, as_written=True)
 

@@ -1,4 +1,4 @@
--- The original KPI table: original sales repair, original customer dimension, and the
+-- The older KPI table: older sales repair, older customer dimension, and the
 -- buying-customer count taken from the dimension.
 WITH d AS (
     SELECT regexp_replace(cid, '^[Nn][Aa][Ss]', '') AS cid FROM erp_cust_az12

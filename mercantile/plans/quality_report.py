@@ -14,9 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercantile.functions.cleaning import canonicalize_country, normalize_flag
+from mercantile.functions.cleaning import canonicalize_country, category_id, normalize_flag, product_number
 from mercantile.operators import quality as Q
-from mercantile.operators.versioning import next_start_minus_one_day
 from mercantile.plans.gold import GoldTables
 from mercantile.plans.silver import DEFAULT_AS_OF
 from mercantile.sources.tables import BronzeTables
@@ -146,15 +145,17 @@ def warehouse_invariants(bronze: BronzeTables, silver: dict[str, DataFrame], gol
         _dense_keys(gold.dim_customers, "customer_key", "customer_keys_dense"),
         _dense_keys(gold.dim_products, "product_key", "product_keys_dense"),
     ]
-    raw_end = bronze.crm_prd_info.select(
-        "prd_key", next_start_minus_one_day("prd_key", "prd_start_dt", tiebreak=["prd_id"]).alias("end")
+    # The stored history names a product by category and number, so a raw key's versions are found by these two.
+    keys = (
+        bronze.crm_prd_info.where(F.col("prd_key").isNotNull())
+        .groupBy(category_id("prd_key").alias("cat_id"), product_number("prd_key").alias("number"))
+        .agg(F.count_distinct("prd_key").alias("keys"))
     )
+    stored = silver["crm_prd_info"].groupBy("cat_id", F.col("prd_key").alias("number")).agg(F.count_if(F.col("prd_end_dt").isNull()).alias("open"))
+    wrong = F.least("keys", F.abs(F.coalesce("open", F.lit(0)) - F.col("keys")))
     checks.append(
-        raw_end.where(F.col("prd_key").isNotNull())
-        .groupBy("prd_key")
-        .agg(F.count(F.when(F.col("end").isNull(), F.lit(1))).alias("open_versions"))
-        .where(F.col("open_versions") != 1)
-        .agg(F.count(F.lit(1)).alias("offending"))
+        keys.join(stored, ["cat_id", "number"], "left")
+        .agg(F.coalesce(F.sum(wrong), F.lit(0)).alias("offending"))
         .select(F.lit("one_open_version_per_key").alias("invariant"), "offending")
     )
     # Row counts of both tables stacked, then differenced in one aggregate.

@@ -92,7 +92,7 @@ def customers_with_order_placed(f: DataFrame) -> DataFrame:
 
 
 def customers_with_order_placed_as_written(c: DataFrame) -> DataFrame:
-    """The original count, which reads the dimension and so counts every customer."""
+    """The older count, which reads the dimension and so counts every customer."""
     return c.agg(F.count_distinct("customer_key").alias("customers_with_orders"))
 
 

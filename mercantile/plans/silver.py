@@ -3,7 +3,7 @@
 Each builder is one projection over its raw table (plus one aggregate for the
 customer deduplication and one window for product validity), so Spark runs
 each as a single stage pipeline with at most one shuffle on its own key.
-The ``*_as_written`` builders reproduce the original active statements for
+The ``*_as_written`` builders keep the older rules for
 reconciliation; the plain builders apply the evident intent.
 """
 
@@ -85,7 +85,7 @@ def silver_sales(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def silver_sales_as_written(raw: DataFrame) -> DataFrame:
-    """The original repair, kept for reconciliation: a valid multi-unit line stores its price as sales."""
+    """The older repair, kept for reconciliation: a valid multi-unit line stores its price as sales."""
     return _sales(raw, C.repair_sales_as_written, C.repair_price_as_written)
 
 
@@ -99,7 +99,7 @@ def silver_demographics(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataF
 
 
 def silver_demographics_as_written(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """As the original active statements leave it: gender passes through raw."""
+    """As the older rules leave it: gender passes through raw."""
     return raw.select(
         C.strip_prefix("cid", "NAS").alias("cid"),
         C.null_future_dates("bdate", as_of).alias("bdate"),
@@ -116,7 +116,7 @@ def silver_locations(raw: DataFrame) -> DataFrame:
 
 
 def silver_locations_as_written(raw: DataFrame) -> DataFrame:
-    """As the original active statements leave it: only loose spellings are canonicalized."""
+    """As the older rules leave it: only loose spellings are canonicalized."""
     return raw.select(
         C.strip_separators("cid", "-").alias("cid"),
         C.canonicalize_country("cntry").alias("cntry"),

@@ -1,4 +1,4 @@
--- ERP demographics as the original active statements leave them: gender passes through raw.
+-- ERP demographics as the older rules leave them: gender passes through raw.
 SELECT regexp_replace(cid, '^[Nn][Aa][Ss]', '') AS cid,
        CASE WHEN bdate <= DATE '2025-01-01' THEN bdate END AS bdate,
        gen

@@ -1,4 +1,4 @@
--- The original sales repair: a line is recomputed when inconsistent, otherwise its price is stored
+-- The older sales repair: a line is recomputed when inconsistent, otherwise its price is stored
 -- as the amount; the price rule reads the raw amount.
 SELECT
     sls_ord_num,

@@ -8,8 +8,12 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from mercantile.plans import analysis, jobs, mining, reports
+from mercantile.plans import analysis, incremental, jobs, mining, quality_report, reports
+from mercantile.plans.gold import GoldTables
+from mercantile.plans.silver import build_silver
 from mercantile.sources.extracts import lenient_date, lenient_integer
+from mercantile.sources.schemas import GOLD
+from mercantile.sources.tables import load_bronze
 
 FACT = "order_number string, product_key long, customer_key long, order_date date, sales_amount int, quantity int, price int"
 
@@ -127,3 +131,32 @@ def test_top_and_fewest_order_customers(shop):
     )
     found = _rows(reports.fewest_order_customers(fact, customers, k=4))
     assert sorted(r[3] for r in found) == [1, 1, 1, 2] and found[-1] == (11, "Bo", None, 2)
+
+
+def test_a_file_with_only_a_header_is_reported(spark):
+    name = "source_crm/cust_info_20200102_001.csv"
+    lines = spark.createDataFrame([(name, 1, "cst_id,cst_key\r"), ("source_erp/LOC_A101_20200102_001.csv", 1, "CID"), ("source_erp/LOC_A101_20200102_001.csv", 2, "a,b\r"), ("source_erp/LOC_A101_20200102_001.csv", 3, "a")], "file_name string, line_no long, line string")
+    found = sorted(tuple(r) for r in incremental.extract_file_report(lines).collect())
+    assert found == [(name, "cust_info", 0, 0, 0), ("source_erp/LOC_A101_20200102_001.csv", "LOC_A101", 2, 1, 1)]
+
+
+def test_a_stored_product_without_an_open_version_is_an_offence(spark, data_dir):
+    bronze = load_bronze(spark, f"{data_dir}/sf0.001")
+    silver = build_silver(bronze)
+    gold = GoldTables(*(spark.createDataFrame([], GOLD[name]) for name in GOLD))
+
+    def offending():
+        return {r.invariant: r.offending for r in quality_report.warehouse_invariants(bronze, silver, gold).collect()}["one_open_version_per_key"]
+
+    assert offending() == 0
+    number = silver["crm_prd_info"].where("prd_key is not null").first().prd_key
+    closed = F.when(F.col("prd_key") == number, F.coalesce("prd_end_dt", F.lit(dt.date(2020, 1, 1)))).otherwise(F.col("prd_end_dt"))
+    silver["crm_prd_info"] = silver["crm_prd_info"].withColumn("prd_end_dt", closed)
+    assert offending() >= 1
+
+
+def test_frequent_products_are_found_in_one_pass(spark):
+    rows = [("a",)] * 60 + [("b",)] * 11 + [("c",)] * 9 + [(None,)] * 20 + [(f"p{i}",) for i in range(10)]
+    sales = spark.createDataFrame(rows, "sls_prd_key string").repartition(4)
+    found = {r.product_number: r.approx_lines for r in mining.approx_frequent_products(sales, share=0.1).collect()}
+    assert found == {"a": 60.0, "b": 11.0}
