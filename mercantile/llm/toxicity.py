@@ -1,157 +1,59 @@
 """Toxicity scores that see through disguised spelling.
 
-Writers hide words behind look-alike characters (``m0r0n``), separators
-(``t r a s h``, ``s-c-u-m``) and repetition (``cloooown``).  A disguised word
-is read as the noisy output of a channel: every character opens the letters it
-may stand for, separators and repeats may vanish, and the Viterbi path through
-this lattice under a character language model of the whole corpus is the
-restored word.  Words without a disguise have a single path and are kept.
-
-Word beginnings of the restored text are weighed by how much more often they
-occur in toxic training documents; a logistic model turns a document's
-strongest evidence into a score.
+Disguised words are restored by a noisy-channel search under a letter model of the whole
+corpus (see :mod:`mercantile.llm.disguise`).  Word beginnings of the restored text are weighed
+by how much more often they occur in toxic training documents; a logistic model turns a
+document's strongest evidence into a score.
 """
 
 from __future__ import annotations
 
-import re
+from array import array
 from collections import Counter
-from collections.abc import Container, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
+from mercantile.llm.disguise import GRAMS, GramCounter, Reader, letter_costs
 from mercantile.llm.storage import materialize
 from mercantile.llm.text_arrays import slices
 
-#: Letters that a character may stand for.
-LOOKALIKES = {
-    "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
-    "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "(": "c",
-}
-SEPARATORS = ".-_*~'"
 
-#: Character classes of the language model: a-z, other letters folded into the rest, and the word border.
-STATES = 64
-BORDER = 0
-_PUNCTUATION = ".,;:!?\"'()"
-_SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+€(])(?:[ .*_~-](?:[^\W_]|[@$!|+€(])){3,}(?!\S)")
-_DISGUISED = re.compile(r"[^\W\d_].*[\d@$!|+€(.\-_*~'].*[^\W\d_]|[\d@$!|+€(].*[^\W\d_].*[^\W\d_]|[^\W\d_].*[^\W\d_].*[\d@$|+€(]|(.)\1\1")
-_LONGEST_DISGUISE = 40
+def learn_letters(docs: DataFrame) -> array:
+    """Letter model of all texts: what each letter costs after the three before it.
 
-
-def _state(c: str) -> int:
-    """Class of a letter in the language model."""
-    point = ord(c)
-    return point - 96 if 97 <= point <= 122 else 27 + point % (STATES - 27)
-
-
-def count_letter_pairs(docs: DataFrame) -> np.ndarray:
-    """How often one letter class follows another within the words of all texts, as a square table."""
-    classes = np.zeros(0x110000, np.uint8)
-    for point in range(0x30, 0x2000):
-        if chr(point).isalpha():
-            classes[point] = _state(chr(point).lower()[0])
+    Every word of every text is counted.  Runs of four letters are summed by Spark; the driver
+    receives one row per different run, of which there are at most ``GRAMS``.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(STATES * STATES, np.int64)
+        counter = GramCounter()
+        total = np.zeros(GRAMS, np.int64)
         for batch in batches:
-            for _, data, _ in slices(batch.column("text")):
-                points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
-                seen = classes[points].astype(np.int64)
-                total += np.bincount(seen[:-1] * STATES + seen[1:], minlength=STATES * STATES)
+            for _, data, offsets in slices(batch.column("text")):
+                total += counter.count(" ".join(data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(offsets, offsets[1:])))
         used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["pair", "n"])
-
-    rows = docs.select("text").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(STATES * STATES)
-    table[rows.column("pair").to_numpy()] = rows.column("n").to_numpy()
-    return table.reshape(STATES, STATES)
-
-
-class Restorer:
-    """Restores disguised words under a letter-pair model."""
-
-    def __init__(self, pairs: np.ndarray):
-        smooth = pairs + 0.5
-        self.cost = (-np.log(smooth / smooth.sum(1, keepdims=True))).tolist()
-        self.word = lru_cache(maxsize=50_000)(self._word)
-
-    def _word(self, word: str) -> str:
-        """The likeliest plain word behind a disguised one, by Viterbi search over its lattice."""
-        best = {"": (0.0, "")}
-        previous = ""
-        for c in word:
-            letters = c if c.isalpha() else LOOKALIKES.get(c, "")
-            reached: dict[str, tuple[float, str]] = {}
-            if not letters or c in SEPARATORS:
-                reached = dict(best)
-            for letter in letters:
-                for last, (cost, text) in best.items():
-                    step = cost + self.cost[_state(last) if last else BORDER][_state(letter)]
-                    if letter not in reached or step < reached[letter][0]:
-                        reached[letter] = (step, text + letter)
-                if c == previous and letter in best and best[letter][0] <= reached[letter][0]:
-                    reached[letter] = best[letter]
-            best, previous = reached or best, c
-        return min((cost + self.cost[_state(last) if last else BORDER][BORDER], text) for last, (cost, text) in best.items())[1]
-
-    def plain(self, word: str) -> tuple[str, ...]:
-        """A lower-case word without outer punctuation, and its restored form if it looks disguised.
-
-        Both count, so a wrong guess hides nothing.
-        """
-        bare = word.strip(_PUNCTUATION)
-        if len(word) <= _LONGEST_DISGUISE and _DISGUISED.search(word):
-            return bare, self.word(bare)
-        return (bare,)
-
-
-PREFIXES = (4, 5, 6, 8)
-
-
-class Reader:
-    """Finds the features of a text: beginnings of its restored words, and whole words marked by a closing ``$``."""
-
-    def __init__(self, pairs: np.ndarray, known: Container[str] | None = None):
-        """With ``known``, only features contained in it are reported."""
-        self.restorer = Restorer(pairs)
-        self.known = known
-        self.of_word = lru_cache(maxsize=200_000)(self._of_word)
-
-    def _of_word(self, word: str) -> tuple[str, ...]:
-        found = []
-        for plain in self.restorer.plain(word):
-            if 2 < len(plain) <= 40:
-                found.append(plain + "$")
-                found.extend(plain[:n] for n in PREFIXES if len(plain) >= n)
-        return tuple(x for x in found if self.known is None or x in self.known)
-
-    def features(self, text: str) -> set[str]:
-        """Distinct features of a whole text."""
-        text = text.lower()
-        found: set[str] = set()
-        for word in set(text.split()):
-            found.update(self.of_word(word))
-        for spaced in _SPACED.findall(text):
-            found.update(self.of_word(self.restorer.word(spaced.replace(" ", ""))))
-        return found
-
-
-def _weights(training: DataFrame, pairs, *, least: int, most_features: int) -> list[dict[str, float]]:
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["run", "n"])
+
+    rows = docs.select("text").mapInArrow(count, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(GRAMS)
+    table[rows.column("run").to_numpy()] = rows.column("n").to_numpy()
+    return letter_costs(table)
+
+
+def _weights(training: DataFrame, letters, *, least: int, most_features: int) -> list[dict[str, float]]:
     """Log odds of the features that mark toxic documents: from each half of the training rows and from all.
 
     Each holds the ``most_features`` strongest features that ``least`` toxic documents share.
     """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(pairs.value)
+        reader = Reader(letters.value)
         for batch in batches:
             counts: Counter[tuple[str, int, int]] = Counter()
             for text, label, half in zip(*(batch.column(c).to_pylist() for c in ("text", "toxic", "half")), strict=True):
@@ -180,25 +82,10 @@ def _weights(training: DataFrame, pairs, *, least: int, most_features: int) -> l
     return found
 
 
-def _evidence(docs: DataFrame, model, columns: list[str], which: Column) -> DataFrame:
-    """The given columns with each document's evidence: its strongest weights and their number.
-
-    ``which`` picks the weights: 0 or 1 for those of a half, 2 for those of all training rows.
-    """
-    schema = docs.select(*columns).schema.add("evidence", ArrayType(DoubleType()))
-
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, weights = model.value
-        readers = [Reader(pairs, known) for known in weights]
-        for batch in batches:
-            rows = []
-            for text, i in zip(batch.column(len(columns)), batch.column(len(columns) + 1).to_pylist(), strict=True):
-                found = sorted((weights[i][x] for x in readers[i].features(text.as_py() or "")), reverse=True)
-                rows.append([*(found + [0.0] * 3)[:3], float(np.log1p(len(found)))])
-            kept = [batch.column(i) for i in range(len(columns))]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(rows, pa.list_(pa.float64()))], schema.names)
-
-    return docs.select(*columns, F.col("text").alias("_text"), which.alias("_which")).mapInArrow(weigh, schema)
+def _evidence(reader: Reader, weights: dict[str, float], text: str | None) -> list[float]:
+    """The three strongest weights of a text's features, and the logarithm of their number."""
+    found = sorted((weights[x] for x in reader.features(text or "") if x in weights), reverse=True)
+    return [*(found + [0.0] * 3)[:3], float(np.log1p(len(found)))]
 
 
 def score_toxicity(
@@ -211,12 +98,12 @@ def score_toxicity(
     model always counts every text of ``docs``.  Evidence for fitting the logistic model comes from
     the other half of the training rows, so no document vouches for itself.
 
-    All columns of ``docs`` are returned, except an old score.  NULL and empty texts have no
-    evidence and get the lowest score.  Without both labels among the training rows there is
-    nothing to learn and every score is 0.
+    All columns of ``docs`` are returned, whatever their names, except an old score.  Repeated rows
+    are scored alike.  NULL and empty texts have no evidence and get the lowest score.  Without both
+    labels among the training rows there is nothing to learn and every score is 0.
     """
     spark = docs.sparkSession
-    columns = [c for c in docs.columns if c != "score"]
+    columns = [F.col(f"`{c}`") for c in docs.columns if c != "score"]
     labelled = training.where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull())
     share = min(1.0, max_training_docs / max(1, labelled.count()))
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
@@ -226,14 +113,28 @@ def score_toxicity(
     )
     if drawn.select("toxic").distinct().count() < 2:
         return docs.select(*columns, F.lit(0.0).alias("score"))
-    pairs = count_letter_pairs(docs)
-    model = spark.sparkContext.broadcast(
-        (pairs, _weights(drawn, spark.sparkContext.broadcast(pairs), least=least, most_features=most_features))
-    )
-    fitted = LogisticRegression(featuresCol="x", labelCol="label", regParam=0.001).fit(
-        _evidence(drawn, model, ["toxic"], 1 - F.col("half")).select(array_to_vector("evidence").alias("x"), F.col("toxic").cast("double").alias("label"))
-    )
-    total = F.lit(float(fitted.intercept))
-    for i, weight in enumerate(fitted.coefficients):
-        total = total + F.col("evidence")[i] * float(weight)
-    return _evidence(docs, model, columns, F.lit(2)).select(*columns, (1 / (1 + F.exp(-total))).alias("score"))
+    letters = spark.sparkContext.broadcast(learn_letters(docs))
+    first, second, whole = _weights(drawn, letters, least=least, most_features=most_features)
+    halves = spark.sparkContext.broadcast((first, second))
+
+    @F.arrow_udf("array<double>")
+    def other_half(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        weights = halves.value
+        reader = Reader(letters.value, weights[0].keys() | weights[1].keys())
+        for texts, own in batches:
+            rows = [_evidence(reader, weights[1 - half], text.as_py()) for text, half in zip(texts, own.to_pylist(), strict=True)]
+            yield pa.array(rows, pa.list_(pa.float64()))
+
+    evidence = materialize(drawn.select(F.col("toxic").cast("double").alias("label"), other_half("text", "half").alias("evidence")), "toxicity-evidence")
+    fitted = LogisticRegression(featuresCol="x", labelCol="label", regParam=0.001).fit(evidence.select("label", array_to_vector("evidence").alias("x")))
+    model = spark.sparkContext.broadcast((whole, np.array(fitted.coefficients), float(fitted.intercept)))
+
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        weights, factors, intercept = model.value
+        reader = Reader(letters.value, weights)
+        for texts in batches:
+            rows = np.array([_evidence(reader, weights, text.as_py()) for text in texts]).reshape(-1, len(factors))
+            yield pa.array(1 / (1 + np.exp(-(rows @ factors + intercept))))
+
+    return docs.select(*columns, score("text").alias("score"))
