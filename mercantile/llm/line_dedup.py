@@ -23,7 +23,7 @@ DRAWS = 12
 LONGEST_RUN = 4
 #: In a large group of near lines, what one line is too unlike to link is mostly linked by the next ones.
 FURTHER_LEADERS = 2
-_POINTS = tuple((i << 60) - (1 << 63) for i in range(DRAWS))
+_DRAWN = tuple(f"draw_{i}" for i in range(DRAWS))
 _SKETCH_LONGS = 4
 _BITS = tuple(f"bits_{i}" for i in range(_SKETCH_LONGS))
 _BITMAP_LONGS = 1 << 18
@@ -31,17 +31,11 @@ _BITMAP_LONGS = 1 << 18
 _PUNCTUATION = r"[\x21-\x2F\x3A-\x40\x5B-\x60\x7B-\xBF\u2010-\u205E]+"
 
 
-def _words(line: Column) -> Column:
-    """Words of a line in lower case, without punctuation."""
-    return F.split(F.btrim(F.lower(F.regexp_replace(line, _PUNCTUATION, ""))), " ")
-
-
 def _lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """Every line of at least ``least_words`` words: document, line number, key and words."""
-    found = docs.select(
-        "doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line_no", "line")
-    )
-    split = found.select("doc_id", "text_key", "line_no", _words(F.col("line")).alias("words"))
+    """Every line of at least ``least_words`` words: document, line number, key and words in lower case, without punctuation."""
+    bare = F.lower(F.regexp_replace(F.coalesce("text", F.lit("")), _PUNCTUATION, ""))
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split(bare, "\n")).alias("line_no", "line"))
+    split = found.select("doc_id", "text_key", "line_no", F.split(F.btrim("line"), " ").alias("words"))
     return split.where(F.size("words") >= least_words).select("doc_id", "text_key", "line_no", F.xxhash64("words").alias("line"), "words")
 
 
@@ -64,30 +58,29 @@ def run_sizes(percent: int, least_words: int) -> list[tuple[int, int, int]]:
     return [(size, -(-percent * min(ns) // 100), max(ns) if max(ns) < far else 1 << 30) for size, ns in sizes.items()]
 
 
-def _sketches(lines: DataFrame, percent: int, least_words: int) -> DataFrame:
-    """(line, text_key, n, bits_0.., runs) per distinct line: one text that holds it, its words, their bitmap and the runs drawn.
+def _sketched(lines: DataFrame, percent: int, least_words: int) -> DataFrame:
+    """``lines`` with, in place of the words, their number n, their bitmap (bits_0..) and the runs drawn (draw_0..).
 
-    Each draw takes the run whose hash is nearest to a fixed point, by the bits that differ first.
+    The runs with the smallest hashes are drawn, so lines with many runs in common draw the same ones.
     """
-    n = F.size("words")
-    sizes = F.array_compact(F.array(*(F.when(n.between(low, high), size) for size, low, high in run_sizes(percent, least_words))))
-    following = F.arrays_zip(*(F.slice("words", i + 1, n).alias(f"w{i}") for i in range(LONGEST_RUN)))
-    at = ["line", "text_key", "n"]
-    word = lines.select("line", "text_key", n.alias("n"), "words", F.explode(sizes).alias("size"), following.alias("following")).select(
-        *at, "size", F.posexplode("following").alias("place", "run")
-    )
-    run = F.xxhash64(*(F.when(F.col("size") > i, F.col("run")[f"w{i}"]) for i in range(LONGEST_RUN)))
-    hashed = word.select(*at, F.xxhash64(F.col("run")["w0"]).alias("h"), F.when(F.col("place") + F.col("size") <= F.col("n"), run).alias("run"))
-    one_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("h").bitwiseAND(63).cast("int"))
-    part = F.shiftrightunsigned("h", 6).bitwiseAND(_SKETCH_LONGS - 1)
-    summed = hashed.groupBy("line").agg(
-        F.min("text_key").alias("text_key"),
-        F.max("n").alias("n"),
-        *(F.coalesce(F.bit_or(F.when(part == i, one_bit)), F.lit(0)).alias(f"bits_{i}") for i in range(_SKETCH_LONGS)),
-        *(F.min(F.col("run").bitwiseXOR(F.lit(point))).alias(f"draw_{i}") for i, point in enumerate(_POINTS)),
-    )
-    drawn = F.array_distinct(F.array(*(F.col(f"draw_{i}").bitwiseXOR(F.lit(point)) for i, point in enumerate(_POINTS))))
-    return summed.select("line", "text_key", "n", *_BITS, drawn.alias("runs"))
+    n, hashes = F.col("n"), F.col("hashes")
+
+    def runs(size: int) -> Column:
+        following = F.arrays_zip(*(F.slice(hashes, i + 1, n - size + 1).alias(f"w{i}") for i in range(size)))
+        return F.transform(following, lambda run: F.xxhash64(run))
+
+    none = F.array().cast("array<bigint>")
+    fitting = F.concat(*(F.when(n.between(low, high), runs(size)).otherwise(none) for size, low, high in run_sizes(percent, least_words)))
+
+    def bits(part: int) -> Column:
+        own = F.filter(hashes, lambda h: F.shiftrightunsigned(h, 6).bitwiseAND(_SKETCH_LONGS - 1) == part)
+        one = F.lit(1).cast("long")
+        return F.aggregate(own, F.lit(0).cast("long"), lambda all_bits, h: all_bits.bitwiseOR(F.call_function("shiftleft", one, h.bitwiseAND(63).cast("int"))))
+
+    at = ["doc_id", "text_key", "line_no", "line"]
+    hashed = lines.select(*at, F.size("words").alias("n"), F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+    drawn = hashed.select(*at, "n", *(bits(i).alias(c) for i, c in enumerate(_BITS)), F.slice(F.sort_array(F.array_distinct(fitting)), 1, DRAWS).alias("runs"))
+    return drawn.select(*at, "n", *_BITS, *(F.get("runs", F.lit(i)).alias(c) for i, c in enumerate(_DRAWN)))
 
 
 def _most_apart(n_a: Column, n_b: Column, percent: int) -> Column:
@@ -156,10 +149,9 @@ def repeated_lines(docs: DataFrame, *, percent: int = 80, least_words: int = 5)
     alike.  NULL ids come first in the order that picks the occurrence to keep.
     """
     docs = docs.select("doc_id", "text")
-    found = _lines(docs, least_words)
-    lines = materialize(found.drop("words"), "lines")
-    hashes = materialize(_sketches(found, percent, least_words), "line-sketches")
-    placed = hashes.select("line", F.explode("runs").alias("token"))
+    lines = materialize(_sketched(_lines(docs, least_words), percent, least_words), "lines")
+    hashes = materialize(lines.groupBy("line").agg(*(F.min(c).alias(c) for c in ("text_key", "n", *_BITS, *_DRAWN))), "line-sketches")
+    placed = hashes.select("line", F.explode(F.array_compact(F.array(*_DRAWN))).alias("token"))
     met = placed.groupBy("token").agg(F.count("*").alias("items")).where("items > 1")
     tokens = materialize(placed.join(met.select("token"), "token").select("token", "line"), "line-tokens")
     links = _verify(docs, star_pairs(tokens.select("token", F.col("line").alias("item"))), hashes, percent, least_words)
@@ -169,7 +161,7 @@ def repeated_lines(docs: DataFrame, *, percent: int = 80, least_words: int = 5)
         links = links.union(_verify(docs, _next_star(tokens, linked, turn), hashes, percent, least_words))
 
     linked = connected_components(links).withColumnRenamed("node", "line")
-    places = tokens.join(hashes.drop("text_key", "runs"), "line").join(linked, "line", "left").select(
+    places = tokens.join(hashes.select("line", "n", *_BITS), "line").join(linked, "line", "left").select(
         "token", F.coalesce("component", "line").alias("component"), F.col("line").alias("item"), "n", *_BITS
     )
     maybe = open_pairs(places, percent, lambda n_a, n_b: _most_apart(n_a, n_b, percent))
