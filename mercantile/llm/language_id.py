@@ -4,8 +4,8 @@ Training counts the n-grams of every labelled text.  An n-gram belongs to a
 language when it is frequent there, absolutely and against the language that
 uses it most, so stray foreign passages do not blur the filters.  The filters of all languages
 share their hash functions and lie side by side: slot ``i`` holds one bit per
-language, and the AND of an n-gram's slots names all languages containing it
-at once.  A text is given to the language with most of its n-grams after the
+language, in as many 64-bit words as the languages need, and the AND of an n-gram's
+slots names all languages containing it at once.  A text is given to the language with most of its n-grams after the
 share that its filter accepts by chance is taken off.
 """
 
@@ -28,7 +28,8 @@ LEAST_SHARE = 1e-5
 LEAST_OF_BEST = 0.3
 SLOTS = 1 << 20
 HASHES = 3
-MAX_LANGUAGES = 64
+#: Languages per filter word; further languages take further words.
+WORD = 64
 
 
 def _letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,9 +83,9 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
 
 
 def train(docs: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages, the one with most text first, and the slots of their filters.
+    """Languages, the one with most text first, and the slots of their filters: one row of words per 64 languages.
 
-    What reaches the driver is bounded: up to ``1 / LEAST_SHARE`` n-grams for each of at most 64 languages.
+    What reaches the driver is up to ``1 / LEAST_SHARE`` n-grams per language, however much text there is.
     """
     counts = materialize(count_ngrams(docs), "language-ngrams")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
@@ -95,13 +96,12 @@ def train(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     )
     sizes = dict(zip(members.column("lang").to_pylist(), members.column("total").to_pylist(), strict=True))
     langs = sorted(sizes, key=lambda x: (-sizes[x], x))
-    if len(langs) > MAX_LANGUAGES:
-        raise ValueError(f"{len(langs)} languages; one filter word holds {MAX_LANGUAGES}")
-    slots = np.zeros(SLOTS, np.uint64)
-    of = {lang: np.uint64(1 << i) for i, lang in enumerate(langs)}
-    bits = np.array([of[x] for x in members.column("lang").to_pylist()], np.uint64)
+    slots = np.zeros((max(1, -(-len(langs) // WORD)), SLOTS), np.uint64)
+    number = {lang: i for i, lang in enumerate(langs)}
+    of = np.array([number[x] for x in members.column("lang").to_pylist()], np.int64)
+    bits = np.left_shift(np.uint64(1), (of % WORD).astype(np.uint64))
     for at in positions(members.column("ngram").to_numpy().view(np.uint64)):
-        np.bitwise_or.at(slots, at, bits)
+        np.bitwise_or.at(slots, (of // WORD, at), bits)
     return langs, slots
 
 
@@ -120,8 +120,8 @@ def identify_languages(docs: DataFrame, training: DataFrame) -> DataFrame:
     judged alone, so repeated rows agree and nothing is joined.
     """
     langs, slots = train(training)
-    one = np.array([1 << i for i in range(len(langs))], np.uint64)
-    accepted = np.array([np.count_nonzero(slots & bit) / SLOTS for bit in one]) ** HASHES
+    places = [(i // WORD, np.uint64(1 << i % WORD)) for i in range(len(langs))]
+    accepted = np.array([np.count_nonzero(slots[word] & bit) / SLOTS for word, bit in places]) ** HASHES
     model = docs.sparkSession.sparkContext.broadcast((langs, slots))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,13 +131,13 @@ def identify_languages(docs: DataFrame, training: DataFrame) -> DataFrame:
             for first, data, offsets in slices(batch.column("text")):
                 n = len(offsets) - 1
                 grams, rows, has = ngrams(data, offsets)
-                known = np.full(len(grams), ~np.uint64(0))
+                known = np.full((len(table), len(grams)), ~np.uint64(0))
                 for at in positions(grams):
-                    known &= table[at]
+                    known &= table[:, at]
                 total = np.bincount(rows, minlength=n)
                 hits = np.zeros((n, max(1, len(names))))
-                for i, bit in enumerate(one):
-                    raw = np.bincount(rows[(known & bit) != 0], minlength=n)
+                for i, (word, bit) in enumerate(places):
+                    raw = np.bincount(rows[(known[word] & bit) != 0], minlength=n)
                     hits[:, i] = np.maximum(0, (raw - accepted[i] * total) / (1 - accepted[i]))
                 best = np.where(has & bool(names), hits.argmax(1), len(names))
                 score = np.where(best < len(names), hits.max(1) / np.maximum(hits.sum(1), 1e-9), 0.0)

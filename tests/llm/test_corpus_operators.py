@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from mercantile.llm import decontaminate, language_id, line_dedup, mixing, ngram_join, pii, quality_rules, substring_dedup, toxicity, warc
+from mercantile.llm import decontaminate, disguise, language_id, line_dedup, mixing, ngram_join, pii, quality_rules, substring_dedup, toxicity, warc
 from mercantile.llm.components import connected_components
 from mercantile.llm.storage import new_folder
 
@@ -174,6 +174,16 @@ def test_languages_are_told_apart(spark, empty):
     assert {r.lang_pred for r in language_id.identify_languages(docs, empty).collect()} == {"und"}
 
 
+def test_more_languages_than_one_filter_word_holds(spark):
+    """70 made-up languages, each with words of its own."""
+    rng = random.Random(5)
+    own = {f"l{k:02}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)] for k in range(70)}
+    table = [(i, " ".join(rng.choices(list(own.values())[i % 70], k=25)), f"l{i % 70:02}") for i in range(280)]
+    docs = spark.createDataFrame(table, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language_id.identify_languages(docs, docs.where("doc_id < 210")).collect()}
+    assert found == {i: lang for i, _, lang in table}
+
+
 def test_disguised_insults_score_like_plain_ones(spark, empty):
     rng = random.Random(2)
     # Made-up training texts; "blockhead" stands for an insult.
@@ -186,6 +196,14 @@ def test_disguised_insults_score_like_plain_ones(spark, empty):
     assert {r.score for r in toxicity.score_toxicity(docs, training.where("toxic = 0")).collect()} == {0.0}
 
 
+def test_corpus_decides_between_single_and_double_letters():
+    counter = disguise.GramCounter()
+    reader = disguise.Reader(disguise.letter_costs(counter.count("the fool and the clown kill time at school with an idiot " * 40)))
+    words = {"f00l": "fool", "k1ll": "kill", "cl0000wn": "clown", "s-c-h-0-0-l": "school", "id1" + "o" * 60 + "t": "idiot"}
+    assert {word: reader.plain(word)[-1] for word in words} == words
+    assert reader.plain("school,") == ("school",)
+
+
 def test_personal_data_spans(spark, empty):
     # Made-up addresses, numbers and secrets.
     text = "é mail a.b@c.example.com, 10.0.0.256 10.0.0.1 card 4111-1111-1111-1111 or +1 (555) 010-9999 password=ab12cd34ef56ab78"
