@@ -99,6 +99,20 @@ def test_hard_negatives_equal_brute_force(spark):
     assert hard_negatives.mine_hard_negatives(vectors.where("false"), F.col("vec_id") == 0).isEmpty()
 
 
+def test_hard_negatives_meet_all_rows_on_many_partitions(spark):
+    rng = random.Random(6)
+    table = [(i, rng.choice([0, 1, 2]), [rng.randint(-9, 30) for _ in range(6)]) for i in range(300)]
+    vectors = spark.createDataFrame(table, "vec_id long, label int, vector array<bigint>")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # small tables would else meet in one partition
+    try:
+        found = hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 10 == 0, stripe=40, block=8).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert Counter(map(tuple, found)) == _negatives(table, range(0, 300, 10))
+
+
 def test_hard_negatives_refuse_scores_too_large(spark):
     vectors = spark.createDataFrame([(1, 1, [1 << 40])], "vec_id long, label int, vector array<bigint>")
     with pytest.raises(ValueError, match="56 bits"):
