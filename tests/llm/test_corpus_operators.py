@@ -164,6 +164,14 @@ def test_benchmark_passages_are_found_when_edited(spark, docs, empty):
     assert decontaminate.contaminated(docs, empty.selectExpr("doc_id item_id", "text")).isEmpty()
 
 
+def test_benchmark_passages_are_found_between_wide_blanks(spark):
+    item = "which river runs through the old town before it meets the northern sea"
+    spaced = "first comes a long report\n" * 2000 + item.replace(" ", " \n\t" * 30) + " and more"
+    docs = spark.createDataFrame([(1, spaced), (2, spaced[:9000])], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [tuple(r) for r in decontaminate.contaminated(docs, items).collect()] == [(1, 7, 1.0)]
+
+
 def test_languages_are_told_apart(spark, empty):
     rng = random.Random(3)
     other = "fluss stein wolke papier fenster garten silber berg kerze brücke wald tisch gelb".split()
