@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from mercantile.llm import decontaminate, disguise, language_id, line_dedup, mixing, ngram_join, pii, quality_rules, substring_dedup, toxicity, warc
 from mercantile.llm.components import connected_components
-from mercantile.llm.storage import new_folder
+from mercantile.llm.storage import materialize, new_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, n long"
 WORDS = "river stone cloud paper window garden silver mountain candle orange bridge forest table yellow winter summer".split()
@@ -133,6 +134,17 @@ def _edits(a, b):
     return row[-1]
 
 
+def test_stored_steps_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (blocks.apply(i).getName() for i in range(blocks.size())) if name.startswith("shuffle_")}
+
+    before = shuffle_files()
+    stored = materialize(spark.range(5000).groupBy((F.col("id") % 700).alias("key")).count(), "counts")
+    assert shuffle_files() <= before
+    assert stored.count() == 700
+
+
 def test_most_lines_at_the_limit_are_found(spark):
     """Made-up lines of 5 to 150 words, each with a copy that has up to a fifth of its words changed, added or left out."""
     rng = random.Random(11)
