@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,6 +146,16 @@ def test_stored_steps_leave_no_shuffle_files(spark):
     assert stored.count() == 700
 
 
+def test_line_steps_leave_no_tables_behind(spark):
+    docs = spark.createDataFrame([(i, f"the same seven words stand in line {i % 3}") for i in range(9)], "doc_id long, text string")
+    folder = Path(new_folder(spark, "any").removeprefix("file:")).parent
+    before = set(folder.glob("*")) if folder.exists() else set()
+    assert line_dedup.repeated_lines(docs).count() == 8
+    kinds = {path.name.rsplit("-", 1)[0] for path in set(folder.glob("*")) - before}
+    assert "line-sketches" in kinds
+    assert not kinds & {"line-draws", "line-pairs", "line-wanted", "line-texts"}
+
+
 def test_most_lines_at_the_limit_are_found(spark):
     """Made-up lines of 5 to 150 words, each with a copy that has up to a fifth of its words changed, added or left out."""
     rng = random.Random(11)
