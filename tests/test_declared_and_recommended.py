@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -59,3 +60,12 @@ def test_recommendations_beat_bestsellers_on_held_out_purchases(spark):
     hits = len(held & {(r.customer_key, r.product_key) for r in rows})
     assert hits > 1.5 * len(held & best)
     assert recommend_products(table.where(F.lit(False))).isEmpty()
+
+
+def test_scored_pairs_move_once_by_customer(spark, capsys):
+    # Made-up purchases.
+    table = spark.createDataFrame([(c, (c * k) % 11, 1.0) for c in range(30) for k in (1, 2, 3)], "customer_key long, product_key long, orders float").distinct()
+    recommend_products(table.localCheckpoint(), neighbours=4, bestsellers=3).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(customer_key#" in plan
+    assert not re.search(r"hashpartitioning\(customer_key#\d+L?, product_key#", plan)
