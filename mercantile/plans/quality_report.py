@@ -55,8 +55,13 @@ def orphan_sales_products(bronze: BronzeTables, silver: dict[str, DataFrame]) ->
     )
 
 
+def _hashed(customers: DataFrame) -> DataFrame:
+    """Customers to be hashed in a join, so that one customer's many sales lines stream past instead of being sorted."""
+    return customers.hint("shuffle_hash")
+
+
 def orphan_sales_customers(bronze: BronzeTables, silver: dict[str, DataFrame]) -> DataFrame:
-    return Q.orphans(bronze.crm_sales_details, silver["crm_cust_info"], "sls_cust_id", "cst_id").select(
+    return Q.orphans(bronze.crm_sales_details, _hashed(silver["crm_cust_info"]), "sls_cust_id", "cst_id").select(
         "sls_ord_num", "sls_cust_id", "sls_quantity"
     )
 

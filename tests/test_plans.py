@@ -6,8 +6,10 @@ from __future__ import annotations
 import pytest
 
 from mercantile.plans import jobs
+from mercantile.plans import quality_report as DQ
 from mercantile.plans import silver as S
-from mercantile.plans.gold import dim_customers
+from mercantile.plans.gold import dim_customers, fact_sales
+from mercantile.plans.warehouse import silver_snapshot
 from mercantile.sources.tables import load_bronze
 
 REPORTS = [
@@ -54,3 +56,35 @@ def test_surrogate_keys_avoid_a_global_window(spark, data_dir):
 def test_global_rank_is_limited_before_its_exchange(spark, data_dir):
     plan = _plan(jobs.top_products_ranked_job(spark, f"{data_dir}/sf0.001"))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+@pytest.fixture()
+def no_broadcast(spark):
+    """Joins as they are planned once neither side is small."""
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    previous = {name: spark.conf.get(name, None) for name in names}
+    for name in names:
+        spark.conf.set(name, "-1")
+    yield
+    for name, value in previous.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_fact_lines_are_not_sorted_to_find_their_customer(spark, data_dir, no_broadcast):
+    silver = S.build_silver(load_bronze(spark, f"{data_dir}/sf0.001"))
+    customers = spark.createDataFrame([(1, 1)], "customer_id long, customer_key long")
+    products = spark.createDataFrame([("a", 1)], "product_number string, product_key long")
+    plan = _plan(fact_sales(silver["crm_sales_details"], products, customers))
+    assert "ShuffledHashJoin [sls_cust_id" in plan
+    assert "Sort [sls_cust_id" not in plan
+
+
+@pytest.mark.parametrize("name", ["dq_orphan_sales_customers", "data_quality_report"])
+def test_sales_are_not_sorted_to_find_orphans(spark, data_dir, no_broadcast, name):
+    source = f"{data_dir}/sf0.001"
+    if name == "data_quality_report":  # the stored report has no joins left in its plan
+        plan = _plan(DQ.data_quality_report(load_bronze(spark, source), silver_snapshot(spark, source)))
+    else:
+        plan = _plan(getattr(jobs, f"{name}_job")(spark, source))
+    assert "ShuffledHashJoin [sls_cust_id" in plan
+    assert "Sort [sls_cust_id" not in plan

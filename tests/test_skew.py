@@ -94,3 +94,4 @@ def test_hot_customer_partition_is_split(spark, skewed_source, skew_settings):
     fact.collect()
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin(skew=true)" in plan
+    assert "ShuffledHashJoin(skew=true)" in plan
