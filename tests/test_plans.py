@@ -88,3 +88,8 @@ def test_sales_are_not_sorted_to_find_orphans(spark, data_dir, no_broadcast, nam
         plan = _plan(getattr(jobs, f"{name}_job")(spark, source))
     assert "ShuffledHashJoin [sls_cust_id" in plan
     assert "Sort [sls_cust_id" not in plan
+
+
+def test_customer_features_are_computed_once(spark, data_dir):
+    plan = _plan(jobs.customer_rfm_clusters_job(spark, f"{data_dir}/sf0.001"))
+    assert "FileScan" not in plan
