@@ -70,7 +70,8 @@ def current_gold(store: LayerStore) -> GoldTables:
 def sales_with_members(gold: GoldTables) -> DataFrame:
     """Every fact row with the number and category of its product and the id and country of its customer."""
     products = gold.dim_products.select("product_key", "product_number", "category")
-    customers = gold.dim_customers.select("customer_key", "customer_id", "country")
+    # Hashed, so that the fact rows stream past the customers instead of being sorted.
+    customers = gold.dim_customers.select("customer_key", "customer_id", "country").hint("shuffle_hash")
     joined = gold.fact_sales.join(products, "product_key", "left").join(customers, "customer_key", "left")
     return joined.select("order_number", "order_date", "product_number", "category", "customer_id", "country", "sales_amount", "quantity")
 

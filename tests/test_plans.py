@@ -9,7 +9,8 @@ from mercantile.plans import jobs
 from mercantile.plans import quality_report as DQ
 from mercantile.plans import silver as S
 from mercantile.plans.gold import dim_customers, fact_sales
-from mercantile.plans.warehouse import silver_snapshot
+from mercantile.plans.refresh import sales_with_members
+from mercantile.plans.warehouse import silver_snapshot, warehouse_snapshot
 from mercantile.sources.tables import load_bronze
 
 REPORTS = [
@@ -79,6 +80,12 @@ def test_fact_lines_are_not_sorted_to_find_their_customer(spark, data_dir, no_br
     assert "Sort [sls_cust_id" not in plan
 
 
+def test_refreshed_sales_are_not_sorted_to_find_their_customer(spark, data_dir, no_broadcast):
+    plan = _plan(sales_with_members(warehouse_snapshot(spark, f"{data_dir}/sf0.001")))
+    assert "ShuffledHashJoin [customer_key" in plan
+    assert "Sort [customer_key" not in plan
+
+
 @pytest.mark.parametrize("name", ["dq_orphan_sales_customers", "data_quality_report"])
 def test_sales_are_not_sorted_to_find_orphans(spark, data_dir, no_broadcast, name):
     source = f"{data_dir}/sf0.001"
