@@ -219,19 +219,40 @@ def customer_lifetime_summary(f: DataFrame, c: DataFrame, as_of: dt.date = DEFAU
 
 
 def product_lifetime_summary(f: DataFrame, p: DataFrame) -> DataFrame:
-    """One profile row per sold current product."""
-    per = (
-        f.where(F.col("product_key").isNotNull())
+    """One profile row per sold current product.
+
+    Lines are dealt by product and order (and by product and customer) before
+    they are grouped: nearly every such pair is new, so grouping them while
+    reading would only fill the memory of the reading tasks.
+    """
+    sold = f.where(F.col("product_key").isNotNull())
+    orders = (
+        sold.select("product_key", "order_number", "order_date", "sales_amount", "quantity")
+        .repartition("product_key", "order_number")
+        .groupBy("product_key", "order_number")
+        .agg(
+            F.min("order_date").alias("_first"),
+            F.max("order_date").alias("_last"),
+            F.sum("sales_amount").alias("_s"),
+            F.sum("quantity").alias("_q"),
+        )
         .groupBy("product_key")
         .agg(
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-            F.count_distinct("order_number").alias("total_orders"),
-            F.count_distinct("customer_key").alias("total_customers"),
-            F.sum("sales_amount").cast("long").alias("total_sales"),
-            F.sum("quantity").cast("long").alias("total_quantity"),
+            F.min("_first").alias("first_order_date"),
+            F.max("_last").alias("last_order_date"),
+            F.count("order_number").alias("total_orders"),
+            F.sum("_s").cast("long").alias("total_sales"),
+            F.sum("_q").cast("long").alias("total_quantity"),
         )
     )
+    buyers = (
+        sold.select("product_key", "customer_key")
+        .repartition("product_key", "customer_key")
+        .distinct()
+        .groupBy("product_key")
+        .agg(F.count("customer_key").alias("total_customers"))
+    )
+    per = orders.join(buyers, "product_key")
     return p.select("product_key", "product_name", "category", "subcategory", "cost").join(
         per, "product_key", "inner"
     ).select(

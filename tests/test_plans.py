@@ -97,6 +97,15 @@ def test_sales_are_not_sorted_to_find_orphans(spark, data_dir, no_broadcast, nam
     assert "Sort [sls_cust_id" not in plan
 
 
+@pytest.mark.parametrize("name", ["product_lifetime_summary"])
+def test_tasks_that_read_the_fact_hold_no_groups(spark, data_dir, name):
+    """Sales lines are dealt by their pair of keys first: no aggregate lies between the scan and that exchange."""
+    plan = _plan(getattr(jobs, f"{name}_job")(spark, f"{data_dir}/sf0.001"))
+    assert "Expand" not in plan
+    below = [part.split("FileScan")[0] for part in plan.split("REPARTITION_BY_COL")[1:]]
+    assert below and all("Aggregate" not in part for part in below)
+
+
 def test_customer_features_are_computed_once(spark, data_dir):
     plan = _plan(jobs.customer_rfm_clusters_job(spark, f"{data_dir}/sf0.001"))
     assert "FileScan" not in plan
