@@ -67,7 +67,7 @@ def orphan_sales_customers(bronze: BronzeTables, silver: dict[str, DataFrame]) -
 
 
 def orphan_sales_customers_as_written(bronze: BronzeTables, silver: dict[str, DataFrame]) -> DataFrame:
-    return Q.orphans_not_in(bronze.crm_sales_details, silver["crm_cust_info"], "sls_cust_id", "cst_id").select(
+    return Q.orphans_not_in(bronze.crm_sales_details, _hashed(silver["crm_cust_info"]), "sls_cust_id", "cst_id").select(
         "sls_ord_num", "sls_cust_id", "sls_quantity"
     )
 

@@ -86,7 +86,7 @@ def test_refreshed_sales_are_not_sorted_to_find_their_customer(spark, data_dir,
     assert "Sort [customer_key" not in plan
 
 
-@pytest.mark.parametrize("name", ["dq_orphan_sales_customers", "data_quality_report"])
+@pytest.mark.parametrize("name", ["dq_orphan_sales_customers", "dq_orphan_sales_customers_as_written", "data_quality_report"])
 def test_sales_are_not_sorted_to_find_orphans(spark, data_dir, no_broadcast, name):
     source = f"{data_dir}/sf0.001"
     if name == "data_quality_report":  # the stored report has no joins left in its plan
