@@ -275,20 +275,31 @@ def product_lifetime_summary(f: DataFrame, p: DataFrame) -> DataFrame:
 
 
 def revenue_by_country_category(f: DataFrame, c: DataFrame, p: DataFrame) -> DataFrame:
-    """Revenue, units, buying customers and lines per (customer country, product category)."""
-    per_pair = f.groupBy("customer_key", "product_key").agg(
-        F.sum("sales_amount").alias("_s"),
-        F.sum("quantity").alias("_q"),
-        F.count(F.lit(1)).alias("_n"),
+    """Revenue, units, buying customers and lines per (customer country, product category).
+
+    Lines are dealt by customer and category before they are grouped, so the
+    tasks that read them hold no groups; what is left is one row per such pair.
+    """
+    per_pair = (
+        f.select("customer_key", "product_key", "sales_amount", "quantity")
+        .join(p.select("product_key", "category"), "product_key", "left")
+        .select("customer_key", "category", "sales_amount", "quantity")
+        .repartition("customer_key", "category")
+        .groupBy("customer_key", "category")
+        .agg(
+            F.sum("sales_amount").alias("_s"),
+            F.sum("quantity").alias("_q"),
+            F.count(F.lit(1)).alias("_n"),
+        )
     )
     return (
-        per_pair.join(c.select("customer_key", "country"), "customer_key", "left")
-        .join(p.select("product_key", "category"), "product_key", "left")
+        per_pair.join(c.select("customer_key", "country").hint("shuffle_hash"), "customer_key", "left")
         .groupBy("country", "category")
         .agg(
             F.sum("_s").cast("long").alias("total_sales"),
             F.sum("_q").cast("long").alias("total_quantity"),
-            F.count_distinct("customer_key").alias("customers"),
+            # A customer has one country and one row per category here.
+            F.count("customer_key").alias("customers"),
             F.sum("_n").cast("long").alias("lines"),
         )
     )

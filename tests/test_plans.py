@@ -97,7 +97,7 @@ def test_sales_are_not_sorted_to_find_orphans(spark, data_dir, no_broadcast, nam
     assert "Sort [sls_cust_id" not in plan
 
 
-@pytest.mark.parametrize("name", ["product_lifetime_summary"])
+@pytest.mark.parametrize("name", ["product_lifetime_summary", "revenue_by_country_category"])
 def test_tasks_that_read_the_fact_hold_no_groups(spark, data_dir, name):
     """Sales lines are dealt by their pair of keys first: no aggregate lies between the scan and that exchange."""
     plan = _plan(getattr(jobs, f"{name}_job")(spark, f"{data_dir}/sf0.001"))
