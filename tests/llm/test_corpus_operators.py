@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercantile.llm import decontaminate, disguise, language_id, line_dedup, mixing, ngram_join, pii, quality_rules, substring_dedup, toxicity, warc
-from mercantile.llm.components import connected_components
+from mercantile.llm.components import connected_components, first_meetings, open_pairs
 from mercantile.llm.storage import materialize, new_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, n long"
@@ -256,3 +256,27 @@ def test_archives_round_trip(spark):
     assert found == {
         "1": (5, "response", None), "2": (5, "revisit", "1"), "3": (0, "response", None), "4": (0, "revisit", "3"), "5": (len(big), "response", None),
     }
+
+
+def test_items_sharing_many_tokens_meet_once(spark, monkeypatch):
+    rng = random.Random(3)
+    held = {item: sorted(rng.sample(range(15), 13)) for item in range(40)}
+    component = {item: 0 if item < 15 else item for item in held}
+    size = {item: 10 + item % 4 for item in held}
+    tokens = spark.createDataFrame([(t, i) for i, ts in held.items() for t in ts], "token long, item long")
+    items = spark.createDataFrame([(i, component[i], size[i], i % 8) for i in held], "item long, component long, n int, bits_0 long")
+    joined = []
+
+    def counted(*args):
+        joined.append(first_meetings(*args).count())
+        return first_meetings(*args)
+
+    monkeypatch.setattr("mercantile.llm.components.first_meetings", counted)
+    found = {tuple(r) for r in open_pairs(tokens, items, 80, lambda n_a, n_b: F.lit(1)).collect()}
+    expected = {
+        (a, b) for a in held for b in held
+        if a < b and component[a] != component[b] and set(held[a]) & set(held[b])
+        and 100 * min(size[a], size[b]) >= 80 * max(size[a], size[b]) and (a % 8 ^ b % 8).bit_count() <= 1
+    }
+    assert found == expected
+    assert joined == [len(expected)]
